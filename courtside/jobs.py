@@ -8,11 +8,30 @@ out, it is derived from the tables, never from the clock.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import utc_date
-from courtside.operators import leaders, matchups, profiles, pulls, reports, rosters, seasons, teams, validation
+from courtside.operators import leaders, loads, matchups, profiles, pulls, reports, rosters, seasons, teams, validation
+from courtside.plans.harvest import HarvestHalted, harvest
+from courtside.plans.harvest import refresh_current_season as refresh
+from courtside.session import new_run_dir
+from courtside.sinks.store import (
+    ENTITY_STORE_SCHEMA,
+    StoreTables,
+    create_table,
+    read_snapshot,
+    read_store_table,
+    replace_partitions,
+    stack_measures,
+    write_json_lines,
+    write_snapshot,
+    write_table,
+)
+from courtside.streaming import responses as streams
 from courtside.operators.versions import latest_store_rows as _latest_store_rows
 from courtside.sources import responses as resp
 from courtside.sources.tables import read_store, read_table, table_path
@@ -231,3 +250,199 @@ def load_audit(spark, data_dir):
 
 def harvest_resume(spark, data_dir):
     return pulls.harvest_resume(_t(spark, data_dir, "harvest_requests"), _t(spark, data_dir, "responses"))
+
+
+# Loads into the store ----------------------------------------------------------
+#
+# Jobs below take `run_id`; left out, it is the latest harvest request (by
+# request time) whose audit lets it load. Written tables and files go to a
+# fresh folder under the session's checkpoint folder unless `out_dir` is given.
+
+def default_run(spark, data_dir) -> dict:
+    """The latest harvest request whose load audit does not halt, as a dict."""
+    requests = _t(spark, data_dir, "harvest_requests")
+    audit = pulls.load_audit(requests, _t(spark, data_dir, "responses"))
+    ok_runs = audit.where(~F.col("halt")).select("run_id").distinct()
+    row = (requests.join(ok_runs, "run_id", "left_semi")
+           .orderBy(F.col("requested_at").desc(), F.col("run_id").desc()).first())
+    if row is None:
+        raise ValueError("no harvest request can be loaded")
+    return row.asDict()
+
+
+def _run(spark, data_dir, run_id):
+    if run_id is None:
+        return default_run(spark, data_dir)
+    row = _t(spark, data_dir, "harvest_requests").where(F.col("run_id") == run_id).first()
+    if row is None:
+        raise ValueError(f"unknown run {run_id}")
+    return row.asDict()
+
+
+def _out(spark, out_dir, label):
+    return out_dir or new_run_dir(spark, label)
+
+
+def _store(spark, root: str) -> StoreTables:
+    tag = uuid.uuid4().hex[:10]
+    return StoreTables(f"player_store_{tag}", f"team_store_{tag}", os.path.join(root, "store"))
+
+
+def _seeded_store(spark, data_dir, root: str) -> StoreTables:
+    """A store whose tables start as the given player and team tables."""
+    store = _store(spark, root)
+    create_table(spark, store, "players", _t(spark, data_dir, "player_stats"))
+    create_table(spark, store, "teams", _t(spark, data_dir, "team_stats"))
+    return store
+
+
+def _halt_check(spark, data_dir, run_id) -> None:
+    audit = pulls.load_audit(_t(spark, data_dir, "harvest_requests").where(F.col("run_id") == run_id),
+                             _t(spark, data_dir, "responses")).collect()
+    if not audit or any(r["halt"] for r in audit):
+        raise HarvestHalted(f"run {run_id}: no successful pull for an entity; nothing written")
+
+
+def quarantine_bad_responses(spark, data_dir, out_dir=None):
+    """Writes unloadable responses with their reason under `out_dir`/quarantine
+    and the ids of loadable ones under `out_dir`/loadable; returns the
+    quarantine read back."""
+    root = _out(spark, out_dir, "quarantine")
+    parsed = resp.parse_bodies(_t(spark, data_dir, "responses"))
+    bad = pulls.quarantine(_t(spark, data_dir, "responses"))
+    write_table(bad, os.path.join(root, "quarantine"))
+    write_table(parsed.where(F.col("reason").isNull()).select("response_id", "run_id", "entity"),
+                os.path.join(root, "loadable"))
+    return spark.read.parquet(os.path.join(root, "quarantine")).select(*bad.columns)
+
+
+def export_json_records(spark, data_dir, out_dir=None):
+    """Writes every matchup answer as a JSON line under `out_dir`/answers and
+    returns (request_id, json)."""
+    root = _out(spark, out_dir, "answers")
+    answers = matchups.matchup_answers(_t(spark, data_dir, "matchup_requests"), _t(spark, data_dir, "team_stats"))
+    answers.write.mode("overwrite").parquet(os.path.join(root, "by_request"))
+    stored = spark.read.parquet(os.path.join(root, "by_request"))
+    write_json_lines(stored, os.path.join(root, "answers"))
+    return stored.select("request_id", "json")
+
+
+def drop_refresh_scope(spark, data_dir, seasons_to_drop=None, league_id=None):
+    """The player table without the listed seasons of one league code; by
+    default the seasons and league of the default run."""
+    if seasons_to_drop is None or league_id is None:
+        run = default_run(spark, data_dir)
+        seasons_to_drop = loads.requested_seasons(run["start_year"], run["end_year"])
+        league_id = run["league_id"]
+    return loads.drop_refresh_scope(_t(spark, data_dir, "player_stats"), seasons_to_drop, league_id)
+
+
+def append_batch(spark, data_dir, run_id=None):
+    """The player table followed by a run's parsed player batch."""
+    run = _run(spark, data_dir, run_id)
+    batch = loads.run_batch(_t(spark, data_dir, "responses"), run["run_id"], "players")
+    return loads.append_batch(_t(spark, data_dir, "player_stats"), batch)
+
+
+def replace_requested_seasons(spark, data_dir, run_id=None):
+    """Delete-then-insert refresh of a run's requested seasons in its league."""
+    run = _run(spark, data_dir, run_id)
+    batch = loads.run_batch(_t(spark, data_dir, "responses"), run["run_id"], "players")
+    seasons_ = loads.requested_seasons(run["start_year"], run["end_year"])
+    return loads.replace_requested_seasons(_t(spark, data_dir, "player_stats"), batch, seasons_, run["league_id"])
+
+
+def reload_changes(spark, data_dir, run_id=None):
+    """What loading a run would change in the player store, per key."""
+    run = _run(spark, data_dir, run_id)
+    batch = loads.run_batch(_t(spark, data_dir, "responses"), run["run_id"], "players")
+    return loads.reload_changes(_t(spark, data_dir, "player_stats"), batch)
+
+
+def store_create(spark, data_dir, run_id=None, out_dir=None):
+    """First load: create both store tables from a run's batch in a new
+    store; returns the created player table."""
+    run = _run(spark, data_dir, run_id)
+    _halt_check(spark, data_dir, run["run_id"])
+    store = _store(spark, _out(spark, out_dir, "store-create"))
+    responses = _t(spark, data_dir, "responses")
+    for entity in ("players", "teams"):
+        batch = stack_measures([loads.run_batch(responses, run["run_id"], entity)])
+        create_table(spark, store, entity, batch)
+    return read_store_table(spark, store, "players").drop("LOADED_AT")
+
+
+def store_replace_seasons(spark, data_dir, run_id=None, out_dir=None):
+    """Incremental load into a store holding the given tables: replace the
+    pulls the run loaded, keep everything else; returns the player table."""
+    run = _run(spark, data_dir, run_id)
+    _halt_check(spark, data_dir, run["run_id"])
+    store = _seeded_store(spark, data_dir, _out(spark, out_dir, "store-replace"))
+    responses = _t(spark, data_dir, "responses")
+    for entity in ("players", "teams"):
+        batch = loads.run_batch(responses, run["run_id"], entity)
+        replace_partitions(spark, store, entity, batch, loads.loaded_partitions(responses, run["run_id"], entity))
+    return read_store_table(spark, store, "players")
+
+
+def snapshot_export(spark, data_dir, run_id=None, out_dir=None):
+    """Overwrite the player and team snapshots with a run's rows; returns
+    the player snapshot read back."""
+    run = _run(spark, data_dir, run_id)
+    _halt_check(spark, data_dir, run["run_id"])
+    root = _out(spark, out_dir, "snapshot")
+    responses = _t(spark, data_dir, "responses")
+    for entity in ("players", "teams"):
+        write_snapshot(loads.run_batch(responses, run["run_id"], entity), os.path.join(root, entity),
+                       ENTITY_STORE_SCHEMA[entity])
+    return read_snapshot(spark, os.path.join(root, "players"), ENTITY_STORE_SCHEMA["players"]).drop("LOADED_AT")
+
+
+def harvest_backfill(spark, data_dir, run_id=None, out_dir=None):
+    """The harvest job of a run against a store holding the given tables;
+    returns the player table after the job."""
+    run = _run(spark, data_dir, run_id)
+    root = _out(spark, out_dir, "harvest")
+    store = _seeded_store(spark, data_dir, root)
+    harvest(spark, _t(spark, data_dir, "harvest_requests"), _t(spark, data_dir, "responses"), run["run_id"],
+            store, os.path.join(root, "snapshot"))
+    return read_store_table(spark, store, "players")
+
+
+def refresh_current_season(spark, data_dir, as_of=None, out_dir=None):
+    """Refresh leagues '00' and '10' for the season of `as_of` (default: the
+    day of the latest landed fetch) into a new store; returns the status."""
+    responses = _t(spark, data_dir, "responses")
+    day = F.lit(as_of).cast("date") if as_of is not None else \
+        responses.agg(F.max(utc_date(F.col("fetched_at")))).scalar()
+    store = _store(spark, _out(spark, out_dir, "refresh"))
+    return refresh(spark, responses, day, store)
+
+
+def _stream_source(data_dir, name):
+    # A file stream reads a folder or a glob; a table stored as a single file
+    # is read through a glob that matches just that file.
+    path = table_path(data_dir, name)
+    return path if os.path.isdir(path) else path + "*"
+
+
+def stream_ingest_responses(spark, data_dir, out_dir=None):
+    """Stream the landed responses into a table of each pull key's current
+    rows; returns the table once the stream has caught up."""
+    root = _out(spark, out_dir, "stream-ingest")
+    table = f"stream_rows_{uuid.uuid4().hex[:10]}"
+    q = streams.ingest_stream(spark, _stream_source(data_dir, "responses"), table, os.path.join(root, "table"),
+                              os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    return streams.read_stream_rows(spark, table)
+
+
+def stream_pull_status(spark, data_dir, out_dir=None):
+    """Stream the landed responses into per-pull counts; returns the report
+    per league and season once the stream has caught up."""
+    root = _out(spark, out_dir, "stream-status")
+    table = f"pull_status_{uuid.uuid4().hex[:10]}"
+    q = streams.pull_status_stream(spark, _stream_source(data_dir, "responses"), table, os.path.join(root, "table"),
+                                   os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    return streams.pull_status_report(spark.table(table))
