@@ -11,10 +11,11 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def nans_to_nulls(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in every double column; other columns pass as they are."""
-    cols = [
-        nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
+def nans_to_nulls(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """Turn NaN into null in every double column; other columns pass as they
+    are. `schema` (the frame's own) saves a round trip when known."""
+    fields = (schema or df.schema).fields
+    return df.selectExpr(*[
+        f"nanvl(`{f.name}`, CAST(NULL AS DOUBLE)) AS `{f.name}`" if isinstance(f.dataType, T.DoubleType)
+        else f"`{f.name}`" for f in fields
+    ])

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtside.functions.cleaning import nans_to_nulls
 from courtside.schema import (
     ADVANCED,
     BASE,
@@ -23,23 +23,32 @@ from courtside.schema import (
     PLAYER_BASE_METRICS,
     PLAYER_PROFILE_ADVANCED,
     PLAYER_PROFILE_COLUMNS,
+    PLAYER_STORE_SCHEMA,
     REGULAR_SEASON,
     TEAM_BASE_METRICS,
     TEAM_PROFILE_ADVANCED,
     TEAM_PROFILE_COLUMNS,
+    TEAM_STORE_SCHEMA,
 )
-from courtside.operators.versions import version_order
+from courtside.operators.versions import version_order_sql
 from courtside.operators.windows import first_per_group
 
 PLAYER_BASE_FIELDS = ["TEAM_ID", "PLAYER_NAME", "TEAM_ABBREVIATION", "AGE", "GP", "MIN"] + PLAYER_BASE_METRICS
 TEAM_BASE_FIELDS = ["TEAM_NAME", "GP", "W", "L", "W_PCT", "MIN"] + TEAM_BASE_METRICS
+_DOUBLES = {f.name for f in PLAYER_STORE_SCHEMA.fields + TEAM_STORE_SCHEMA.fields
+            if isinstance(f.dataType, T.DoubleType)}
 
 
-def _latest_of_measure(df: DataFrame, measure: str, fields: list[str]) -> Column:
+def _latest_of_measure(columns: list[str], measure: str, fields: list[str]) -> Column:
     """The latest version of the key's `measure` row, as a struct of `fields`."""
-    is_measure = F.col("MEASURE") == measure
-    return F.max_by(F.when(is_measure, F.struct(*[F.col(c) for c in fields])),
-                    F.when(is_measure, version_order(df.columns)))
+    is_measure = f"MEASURE = '{measure}'"
+    value = f"CASE WHEN {is_measure} THEN struct({', '.join(fields)}) END"
+    order = f"CASE WHEN {is_measure} THEN {version_order_sql(columns)} END"
+    return F.expr(f"max_by({value}, {order})")
+
+
+def _clean(expr: str, name: str) -> str:
+    return f"nanvl({expr}, CAST(NULL AS DOUBLE)) AS {name}" if name in _DOUBLES else f"{expr} AS {name}"
 
 
 def player_profiles(player_stats: DataFrame) -> DataFrame:
@@ -47,18 +56,18 @@ def player_profiles(player_stats: DataFrame) -> DataFrame:
     from the latest Advanced row of the same context, team and player (null
     when there is none). Advanced-only players are absent."""
     key = CONTEXT + ["PLAYER_ID"]
+    columns = player_stats.columns
     grouped = (
         player_stats.where(F.col("MEASURE").isin(BASE, ADVANCED))
         .groupBy(*key)
-        .agg(_latest_of_measure(player_stats, BASE, PLAYER_BASE_FIELDS).alias("b"),
-             _latest_of_measure(player_stats, ADVANCED, ["TEAM_ID"] + PLAYER_PROFILE_ADVANCED).alias("a"))
+        .agg(_latest_of_measure(columns, BASE, PLAYER_BASE_FIELDS).alias("b"),
+             _latest_of_measure(columns, ADVANCED, ["TEAM_ID"] + PLAYER_PROFILE_ADVANCED).alias("a"))
         .where(F.col("b").isNotNull())
     )
-    same_team = F.col("a.TEAM_ID") == F.col("b.TEAM_ID")
-    cols = {c: F.col(c) for c in key}
-    cols.update({c: F.col(f"b.{c}") for c in PLAYER_BASE_FIELDS})
-    cols.update({c: F.when(same_team, F.col(f"a.{c}")) for c in PLAYER_PROFILE_ADVANCED})
-    return nans_to_nulls(grouped.select(*[cols[c].alias(c) for c in PLAYER_PROFILE_COLUMNS]))
+    exprs = {c: c for c in key}
+    exprs.update({c: f"b.{c}" for c in PLAYER_BASE_FIELDS})
+    exprs.update({c: f"CASE WHEN a.TEAM_ID = b.TEAM_ID THEN a.{c} END" for c in PLAYER_PROFILE_ADVANCED})
+    return grouped.selectExpr(*[_clean(exprs[c], c) for c in PLAYER_PROFILE_COLUMNS])
 
 
 def team_profiles(team_stats: DataFrame) -> DataFrame:
@@ -66,17 +75,18 @@ def team_profiles(team_stats: DataFrame) -> DataFrame:
     from the latest Advanced row of the same context and team. Nothing is
     summed: a team profile is the service's own season line."""
     key = CONTEXT + ["TEAM_ID"]
+    columns = team_stats.columns
     grouped = (
         team_stats.where(F.col("MEASURE").isin(BASE, ADVANCED))
         .groupBy(*key)
-        .agg(_latest_of_measure(team_stats, BASE, TEAM_BASE_FIELDS).alias("b"),
-             _latest_of_measure(team_stats, ADVANCED, TEAM_PROFILE_ADVANCED).alias("a"))
+        .agg(_latest_of_measure(columns, BASE, TEAM_BASE_FIELDS).alias("b"),
+             _latest_of_measure(columns, ADVANCED, TEAM_PROFILE_ADVANCED).alias("a"))
         .where(F.col("b").isNotNull())
     )
-    cols = {c: F.col(c) for c in key}
-    cols.update({c: F.col(f"b.{c}") for c in TEAM_BASE_FIELDS})
-    cols.update({c: F.col(f"a.{c}") for c in TEAM_PROFILE_ADVANCED})
-    return nans_to_nulls(grouped.select(*[cols[c].alias(c) for c in TEAM_PROFILE_COLUMNS]))
+    exprs = {c: c for c in key}
+    exprs.update({c: f"b.{c}" for c in TEAM_BASE_FIELDS})
+    exprs.update({c: f"a.{c}" for c in TEAM_PROFILE_ADVANCED})
+    return grouped.selectExpr(*[_clean(exprs[c], c) for c in TEAM_PROFILE_COLUMNS])
 
 
 def measure_slice(player_stats: DataFrame) -> DataFrame:
@@ -87,10 +97,10 @@ def measure_slice(player_stats: DataFrame) -> DataFrame:
     picked = (
         player_stats.where(F.col("MEASURE") == ADVANCED)
         .groupBy(*key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in fields]), version_order(player_stats.columns)).alias("a"))
+        .agg(F.expr(f"max_by(struct({', '.join(fields)}), {version_order_sql(player_stats.columns)})").alias("a"))
     )
-    return nans_to_nulls(picked.select(*CONTEXT, F.col("a.TEAM_ID"), "PLAYER_ID",
-                                       *[F.col(f"a.{c}") for c in PLAYER_ADVANCED_METRICS]))
+    out = CONTEXT + ["TEAM_ID", "PLAYER_ID"] + PLAYER_ADVANCED_METRICS
+    return picked.selectExpr(*[_clean(c if c in key else f"a.{c}", c) for c in out])
 
 
 ONE_ROW_PER_TEAM_COLUMNS = ["SEASON", "LEAGUE_ID"] + [c for c in TEAM_PROFILE_COLUMNS if c not in CONTEXT]

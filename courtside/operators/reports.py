@@ -4,9 +4,14 @@ rendered as the web pages show them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from courtside.functions.formatting import dash_if_missing, null_text, number_text, percent_text, team_record
+from courtside.functions.formatting import (
+    dash_if_missing_sql,
+    null_text_sql,
+    number_text_sql,
+    percent_text_sql,
+    team_record_sql,
+)
 from courtside.operators.profiles import one_row_per_team, player_profiles
 from courtside.operators.rosters import ranked_rosters
 from courtside.operators.versions import latest_store_rows
@@ -20,14 +25,14 @@ ROSTER_RATINGS = ["OFF_RATING", "DEF_RATING", "NET_RATING"]
 def roster_report(player_stats: DataFrame) -> DataFrame:
     """Every roster as the seventeen-column display table, top scorer first."""
     ranked = ranked_rosters(player_profiles(player_stats))
-    return ranked.select(
+    return ranked.selectExpr(
         *CONTEXT, "TEAM_ID", "position", "PLAYER_ID",
-        null_text(F.col("PLAYER_NAME")).alias("PLAYER_NAME"),
-        dash_if_missing(F.col("AGE")).alias("AGE"),
-        dash_if_missing(F.col("GP")).alias("GP"),
-        *[number_text(F.col(c)).alias(c) for c in ROSTER_NUMBERS],
-        *[percent_text(F.col(c)).alias(c) for c in ROSTER_PERCENTS],
-        *[number_text(F.col(c)).alias(c) for c in ROSTER_RATINGS],
+        f"{null_text_sql('PLAYER_NAME')} AS PLAYER_NAME",
+        f"{dash_if_missing_sql('AGE')} AS AGE",
+        f"{dash_if_missing_sql('GP')} AS GP",
+        *[f"{number_text_sql(c)} AS {c}" for c in ROSTER_NUMBERS],
+        *[f"{percent_text_sql(c)} AS {c}" for c in ROSTER_PERCENTS],
+        *[f"{number_text_sql(c)} AS {c}" for c in ROSTER_RATINGS],
     )
 
 
@@ -35,28 +40,24 @@ def team_cards(team_stats: DataFrame) -> DataFrame:
     """Name, record, four offence and four defence figures of every team
     record, as display text."""
     rec = one_row_per_team(team_stats)
-    return rec.select(
+    return rec.selectExpr(
         "SEASON", "TEAM_ID",
-        null_text(F.col("TEAM_NAME")).alias("name"),
-        team_record(F.col("W"), F.col("L"), F.col("W_PCT")).alias("record"),
-        number_text(F.col("PTS")).alias("PTS"),
-        percent_text(F.col("FG_PCT")).alias("FG_PCT"),
-        percent_text(F.col("FG3_PCT")).alias("FG3_PCT"),
-        number_text(F.col("OFF_RATING")).alias("OFF_RATING"),
-        number_text(F.col("DEF_RATING")).alias("DEF_RATING"),
-        number_text(F.col("REB")).alias("REB"),
-        number_text(F.col("STL")).alias("STL"),
-        number_text(F.col("BLK")).alias("BLK"),
+        f"{null_text_sql('TEAM_NAME')} AS name",
+        f"{team_record_sql('W', 'L', 'W_PCT')} AS record",
+        f"{number_text_sql('PTS')} AS PTS",
+        f"{percent_text_sql('FG_PCT')} AS FG_PCT",
+        f"{percent_text_sql('FG3_PCT')} AS FG3_PCT",
+        *[f"{number_text_sql(c)} AS {c}" for c in ("OFF_RATING", "DEF_RATING", "REB", "STL", "BLK")],
     )
 
 
 def formatted_numbers(player_stats: DataFrame, columns=("PTS", "MIN", "NET_RATING")) -> DataFrame:
     """Number text of chosen columns for every clean player row."""
     rows = latest_store_rows(player_stats)
-    return rows.select(*TAGS, "PLAYER_ID", *[number_text(F.col(c)).alias(f"{c}_text") for c in columns])
+    return rows.selectExpr(*TAGS, "PLAYER_ID", *[f"{number_text_sql(c)} AS {c}_text" for c in columns])
 
 
 def formatted_percents(player_stats: DataFrame, columns=("FG_PCT", "FG3_PCT", "TS_PCT", "USG_PCT")) -> DataFrame:
     """Percent text of chosen fractions for every clean player row."""
     rows = latest_store_rows(player_stats)
-    return rows.select(*TAGS, "PLAYER_ID", *[percent_text(F.col(c)).alias(f"{c}_text") for c in columns])
+    return rows.selectExpr(*TAGS, "PLAYER_ID", *[f"{percent_text_sql(c)} AS {c}_text" for c in columns])

@@ -21,7 +21,7 @@ _ALL = "*"
 def league_labels(team_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
     """Every TEAM_ID stored in either table with its league by id range."""
     ids = team_stats.select("TEAM_ID").unionByName(player_stats.select("TEAM_ID")).distinct()
-    return ids.select("TEAM_ID", league_label(F.col("TEAM_ID")).alias("league"))
+    return ids.select("TEAM_ID", league_label("TEAM_ID").alias("league"))
 
 
 def teams_for_leagues(leagues: DataFrame, team_stats: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def teams_for_leagues(leagues: DataFrame, team_stats: DataFrame) -> DataFrame:
         team_stats.where((F.col("MEASURE") == BASE) & (F.col("SEASON") == latest))
         .select("TEAM_ID", "TEAM_NAME").distinct()
         .select("TEAM_ID", "TEAM_NAME",
-                F.explode(F.array(league_label(F.col("TEAM_ID")), F.lit(_ALL))).alias("_selector"))
+                F.explode(F.array(league_label("TEAM_ID"), F.lit(_ALL))).alias("_selector"))
         .where(F.col("_selector").isNotNull())
     )
     wanted = leagues.select("league").distinct().withColumn(
@@ -54,7 +54,7 @@ def teams_by_season(team_stats: DataFrame) -> DataFrame:
     """Teams of every league label and season, by name."""
     teams = (
         team_stats.where(F.col("MEASURE") == BASE)
-        .select(league_label(F.col("TEAM_ID")).alias("league"), "SEASON", "TEAM_ID", "TEAM_NAME")
+        .select(league_label("TEAM_ID").alias("league"), "SEASON", "TEAM_ID", "TEAM_NAME")
         .where(F.col("league").isNotNull())
         .distinct()
     )
@@ -65,7 +65,7 @@ def teams_latest_by_league(team_stats: DataFrame) -> DataFrame:
     """Each league label's teams in that label's own latest season."""
     labelled = (
         team_stats.where(F.col("MEASURE") == BASE)
-        .select(league_label(F.col("TEAM_ID")).alias("league"), "SEASON", "TEAM_ID", "TEAM_NAME")
+        .select(league_label("TEAM_ID").alias("league"), "SEASON", "TEAM_ID", "TEAM_NAME")
         .where(F.col("league").isNotNull())
     )
     # At most one row per label: a bounded table, safe to broadcast.

@@ -16,29 +16,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.cleaning import nans_to_nulls
-from courtside.schema import TAGS
+from courtside.schema import PLAYER_STORE_SCHEMA, TAGS, TEAM_STORE_SCHEMA
 
 
-def version_order(columns: Sequence[str], order_col: str = "LOADED_AT") -> Column:
+def version_order_sql(columns: Sequence[str], order_col: str = "LOADED_AT") -> str:
     """Sort key of stored versions: `order_col`, then a hash of the whole row."""
-    return F.struct(F.col(order_col), F.xxhash64(*[F.col(c) for c in columns]))
+    return f"struct(`{order_col}`, xxhash64({', '.join(f'`{c}`' for c in columns)}))"
+
+
+def version_order(columns: Sequence[str], order_col: str = "LOADED_AT") -> Column:
+    return F.expr(version_order_sql(columns, order_col))
 
 
 def latest_versions(df: DataFrame, key: Sequence[str], order_col: str = "LOADED_AT") -> DataFrame:
     """One row per `key`: the row with the greatest `order_col`, columns in input order."""
     key = list(key)
-    rest = [c for c in df.columns if c not in key]
-    picked = df.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), version_order(df.columns, order_col)).alias("_latest"))
-    return picked.select(*[F.col(c) for c in key], *[F.col(f"_latest.{c}") for c in rest]).select(*df.columns)
+    columns = df.columns
+    rest = [c for c in columns if c not in key]
+    struct = f"struct({', '.join(f'`{c}`' for c in rest)})"
+    picked = df.groupBy(*key).agg(F.expr(f"max_by({struct}, {version_order_sql(columns, order_col)})").alias("_latest"))
+    return picked.selectExpr(*[f"`{c}`" if c in key else f"_latest.`{c}` AS `{c}`" for c in columns])
 
 
 def latest_store_rows(player_stats: DataFrame) -> DataFrame:
     """Clean view of the player store: one row per five tags and PLAYER_ID,
     the latest loaded version, NaN as null, text untouched."""
-    return nans_to_nulls(latest_versions(player_stats, TAGS + ["PLAYER_ID"]))
+    return nans_to_nulls(latest_versions(player_stats, TAGS + ["PLAYER_ID"]), PLAYER_STORE_SCHEMA)
 
 
 def latest_team_rows(team_stats: DataFrame) -> DataFrame:
     """Clean view of the team store: one row per five tags and TEAM_ID."""
-    return nans_to_nulls(latest_versions(team_stats, TAGS + ["TEAM_ID"]))
+    return nans_to_nulls(latest_versions(team_stats, TAGS + ["TEAM_ID"]), TEAM_STORE_SCHEMA)

@@ -92,15 +92,15 @@ def counting_responses(responses: DataFrame) -> DataFrame:
     return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _typed(value: Column, dtype: T.DataType) -> Column:
+def _typed_sql(value: str, dtype: T.DataType) -> str:
     """A raw JSON token's text as the store type; NaN becomes null."""
-    nan_token = value.isin('"NaN"', "NaN")
+    nan_token = f"({value}) IN ('\"NaN\"', 'NaN')"
     if isinstance(dtype, T.LongType):
-        as_long = F.coalesce(value.try_cast("long"), value.try_cast("double").try_cast("long"))
-        return F.when(nan_token, F.lit(None).cast("long")).otherwise(as_long)
+        return (f"CASE WHEN {nan_token} THEN CAST(NULL AS BIGINT) "
+                f"ELSE coalesce(try_cast({value} AS BIGINT), try_cast(try_cast({value} AS DOUBLE) AS BIGINT)) END")
     if isinstance(dtype, T.DoubleType):
-        return F.nanvl(value.try_cast("double"), F.lit(None).cast("double"))
-    return F.when(nan_token, F.lit(None).cast("string")).otherwise(value)
+        return f"nanvl(try_cast({value} AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return f"CASE WHEN {nan_token} THEN CAST(NULL AS STRING) ELSE {value} END"
 
 
 def parse_rows(parsed: DataFrame, entity: str) -> DataFrame:
@@ -115,20 +115,13 @@ def parse_rows(parsed: DataFrame, entity: str) -> DataFrame:
     schema = ENTITY_SCHEMA[entity]
     loadable = parsed.where((F.col("entity") == entity) & F.col("reason").isNull())
     # Header positions are found once per response, before the rows fan out.
-    positioned = loadable.select(
+    positioned = loadable.selectExpr(
         "response_id", "run_id", *TAGS, "rows",
-        *[F.array_position(F.col("headers"), c).alias(f"_p_{c}") for c in columns],
-    )
-    exploded = positioned.select(
-        "*", F.posexplode(F.col("rows")).alias("_pos", "_row")
-    )
-    values = [
-        _typed(F.get(F.col("_row"), F.col(f"_p_{c}").cast("int") - 1), schema[c].dataType).alias(c)
-        for c in columns
-    ]
-    return exploded.select(
-        "response_id", "run_id", (F.col("_pos") + 1).cast("int").alias("row_no"), *TAGS, *values
+        *[f"CAST(array_position(headers, '{c}') AS INT) AS _p_{c}" for c in columns],
     )
+    exploded = positioned.selectExpr("*", "posexplode(rows) AS (_pos, _row)")
+    values = [f"{_typed_sql(f'get(_row, _p_{c} - 1)', schema[c].dataType)} AS {c}" for c in columns]
+    return exploded.selectExpr("response_id", "run_id", "CAST(_pos + 1 AS INT) AS row_no", *TAGS, *values)
 
 
 def ingest_responses(responses: DataFrame, entity: str) -> DataFrame:

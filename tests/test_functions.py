@@ -20,7 +20,7 @@ from courtside.functions.seasons import current_season_start, season_label, seas
 
 def _texts(spark, values, fn):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    return [r[0] for r in df.select(fn(F.col("x"))).collect()]
+    return [r[0] for r in df.select(fn("x")).collect()]
 
 
 def to_fixed_1(x: float) -> str:
@@ -57,14 +57,14 @@ def test_dash_if_missing(spark):
 
 def test_team_record(spark):
     df = spark.createDataFrame([(50, 32, 0.61), (None, 3, None)], "w long, l long, p double")
-    got = [r[0] for r in df.select(team_record(F.col("w"), F.col("l"), F.col("p"))).collect()]
+    got = [r[0] for r in df.select(team_record("w", "l", "p")).collect()]
     assert got == ["50-32 (61.0%)", "null-3 (-)"]
 
 
 def test_stat_difference(spark):
     df = spark.createDataFrame([(0.61, 0.5), (115.2, 118.0), (0.48, 0.48), (99.5, None)], "a double, b double")
-    pct = [r[0] for r in df.select(stat_difference(F.col("a"), F.col("b"), True)).collect()]
-    num = [r[0] for r in df.select(stat_difference(F.col("a"), F.col("b"), False)).collect()]
+    pct = [r[0] for r in df.select(stat_difference("a", "b", True)).collect()]
+    num = [r[0] for r in df.select(stat_difference("a", "b", False)).collect()]
     assert pct[0] == "+11.0%" and pct[2] == "+0.0%" and pct[3] == "-"
     assert num[1] == "2.8" and num[3] == "-"
 
@@ -87,7 +87,7 @@ def test_current_season_rollover(spark):
 def test_league_label_bounds(spark):
     ids = [1610612699, 1610612700, 1610612799, 1610612800, 1611661399, 1612709800, 1612709999, 1612710000]
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    got = [r[0] for r in df.select(league_label(F.col("id"))).collect()]
+    got = [r[0] for r in df.select(league_label("id")).collect()]
     assert got == ["International", "NBA", "NBA", None, "WNBA", "International", "International", None]
 
 
