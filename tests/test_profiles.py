@@ -112,3 +112,22 @@ def test_store_checks(spark):
            validation.measure_coverage(_players(spark), _teams(spark)).collect()}
     assert cov[("players", 2)] == "Advanced" and cov[("players", 5)] == "Base"
     assert cov[("teams", 1610612750)] == "Advanced"
+
+
+def test_skew_safe_positions_match_the_window(spark):
+    from courtside.operators.rosters import hot_rosters, ranked_rosters, top_scorer_first
+    from courtside.operators.windows import position_in_group
+    from courtside.schema import CONTEXT
+
+    rows = [player(PLAYER_ID=i, TEAM_ID=1612709987 if i % 3 else ALPHA, PTS=float(i % 7) if i % 5 else None)
+            for i in range(1, 120)]
+    rows += [player(league="10", PLAYER_ID=i, TEAM_ID=1612709987, PTS=float(i % 4)) for i in range(200, 260)]
+    df = _players(spark, rows)
+    prof = profiles.player_profiles(df)
+    hot = hot_rosters(df, hot_rows=45)
+    assert len(hot) == 2
+    split = ranked_rosters(prof, hot).select(*CONTEXT, "TEAM_ID", "PLAYER_ID", "position")
+    plain = position_in_group(prof, CONTEXT + ["TEAM_ID"], top_scorer_first()).select(
+        *CONTEXT, "TEAM_ID", "PLAYER_ID", "position")
+    assert split.count() == plain.count() == 179
+    assert split.exceptAll(plain).count() == 0
