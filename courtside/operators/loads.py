@@ -30,7 +30,7 @@ def loaded_partitions(responses: DataFrame, run_id, entity: str) -> DataFrame:
     """The five tags of the run's pulls whose counting response is loadable,
     also when it holds no rows: the partitions a load replaces."""
     mine = responses.where((F.col("run_id") == run_id) & (F.col("entity") == entity))
-    return parse_bodies(counting_responses(mine)).where(F.col("reason").isNull()).select(*TAGS).distinct()
+    return parse_bodies(counting_responses(mine)).where(F.col("has_result_set")).select(*TAGS).distinct()
 
 
 def drop_refresh_scope(store: DataFrame, seasons: Sequence[str], league_id: str) -> DataFrame:

@@ -83,12 +83,12 @@ def pull_status(responses: DataFrame) -> DataFrame:
     """Per pull: whether any 'ok' response parses with a first result set,
     whether the counting response does, and its number of data rows."""
     parsed_any = parse_bodies(responses.where(F.col("status") == "ok")).groupBy(*PULL_KEY).agg(
-        F.max(F.col("reason").isNull()).alias("loadable")
+        F.max("has_result_set").alias("loadable")
     )
     counting = parse_bodies(counting_responses(responses)).select(
         *PULL_KEY, "response_id",
-        F.col("reason").isNull().alias("counting_loadable"),
-        F.when(F.col("reason").isNull(), F.size("rows")).otherwise(0).cast("long").alias("data_rows"),
+        F.col("has_result_set").alias("counting_loadable"),
+        F.when(F.col("has_result_set"), F.size("rows")).otherwise(0).cast("long").alias("data_rows"),
     )
     return parsed_any.join(counting, PULL_KEY, "left")
 
@@ -125,7 +125,7 @@ def harvest_resume(harvest_requests: DataFrame, responses: DataFrame) -> DataFra
     """Planned pulls still lacking a loadable response of their own run, in
     fetch order, with the highest attempt seen (0 if never fetched)."""
     plan = pull_plan(harvest_requests)
-    loaded = parse_bodies(responses.where(F.col("status") == "ok")).where(F.col("reason").isNull()).select(*PULL_KEY)
+    loaded = parse_bodies(responses.where(F.col("status") == "ok")).where(F.col("has_result_set")).select(*PULL_KEY)
     attempts = responses.groupBy(*PULL_KEY).agg(F.max("attempt").alias("last_attempt"))
     missing = plan.join(loaded, PULL_KEY, "left_anti")
     return missing.join(attempts, PULL_KEY, "left").select(

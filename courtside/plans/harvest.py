@@ -91,7 +91,7 @@ def refresh_pulls(responses: DataFrame, as_of, leagues=("00", "10")) -> DataFram
         responses.where((F.col("status") == "ok") & (utc_date(F.col("fetched_at")) <= as_of)
                         & (F.col("SEASON_TYPE") == REGULAR_SEASON) & (F.col("PER_MODE") == PER_GAME))
         .join(plan.select("SEASON").distinct(), "SEASON", "left_semi")
-    ).where(F.col("reason").isNull())
+    ).where(F.col("has_result_set"))
     w = Window.partitionBy("entity", *TAGS).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     best = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return plan.join(best, ["entity"] + TAGS, "left")

@@ -58,7 +58,9 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     'no_body', 'unparseable' (not JSON; NaN tokens are accepted),
     'no_result_set' (missing or empty resultSets, or a first set without
     headers or rowSet) and 'no_id' (headers lack the entity's id); null for a
-    loadable response, including one with an empty rowSet.
+    loadable response, including one with an empty rowSet. has_result_set is
+    true for an 'ok' response that parses with a first result set (loadable,
+    or lacking only the id header).
     """
     parsed = F.from_json(F.col("body"), BODY_SCHEMA, _JSON_OPTIONS)
     first = F.get(F.col("_parsed").getField("resultSets"), 0)
@@ -80,7 +82,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         headers.alias("headers"),
         rows.alias("rows"),
         reason.alias("reason"),
-    )
+    ).withColumn("has_result_set", F.col("reason").isNull() | (F.col("reason") == "no_id"))
 
 
 def counting_responses(responses: DataFrame) -> DataFrame:
