@@ -147,7 +147,9 @@ def header_drift(responses: DataFrame) -> DataFrame:
     missing, headers that are no store column (both sorted, distinct), and
     whether the known headers arrive out of store order."""
     parsed = parse_bodies(counting_responses(responses))
-    usable = parsed.where(F.col("reason").isNull() | (F.col("reason") == "no_id"))
+    # Any counting response whose first result set carries headers, with or
+    # without rows or the id column.
+    usable = parsed.where(F.col("has_result_set") | ((F.col("reason") == "no_result_set") & F.col("headers").isNotNull()))
 
     def lit_array(values):
         return F.array(*[F.lit(v) for v in values])
