@@ -6,7 +6,6 @@ ones (an error page, truncated JSON)."""
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from courtside.operators import pulls
 from courtside.schema import HARVEST_REQUESTS_SCHEMA, RESPONSES_SCHEMA
