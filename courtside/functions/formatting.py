@@ -1,6 +1,6 @@
 """Display text for numbers, percentages, records and differences.
 
-The web pages round with JavaScript's toFixed(1): the exact binary value of
+Display text uses JavaScript's toFixed(1) rule: the exact binary value of
 the double, rounded to one decimal with halves away from zero. SQL
 format_number uses the exact value but rounds halves to even, and
 format_string('%.1f') rounds the shortest decimal form half up. A double can

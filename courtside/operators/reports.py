@@ -1,5 +1,5 @@
 """Display reports: the roster table, team cards and formatted store values,
-rendered as the web pages show them."""
+rendered as display text."""
 
 from __future__ import annotations
 
