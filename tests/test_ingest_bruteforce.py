@@ -113,3 +113,36 @@ def test_quarantine_and_audit_match_brute_force(spark, data_root):
     assert {k: (r["planned"], r["succeeded"], r["failed"], r["empty"], r["rows"]) for k, r in audit.items()} == expected
     for (run, _), r in audit.items():
         assert r["halt"] == (min(expected[(run, "players")][1], expected[(run, "teams")][1]) == 0)
+
+
+def test_stream_ingest_and_resume_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    responses = pd.read_parquet(os.path.join(folder, "responses.parquet"))
+    reasons = {int(r.response_id): _reason(r) for r in responses.itertuples(index=False)}
+    responses["loadable"] = [reasons[int(i)] in (None, "no_id") for i in responses.response_id]
+
+    players = responses[(responses.entity == "players") & responses.loadable]
+    winners = players.sort_values(["fetched_at", "response_id"]).groupby(TAGS).tail(1)
+    expected = brute_force(winners.assign(attempt=1, run_id=winners.run_id), "players")
+    expected = sorted((t[0], t[2]) + t[3:] for t in expected)
+    got = jobs.stream_ingest_responses(spark, folder, os.path.join(spark.sparkContext.getCheckpointDir(), "s"))
+    got = sorted(tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in got.collect())
+    assert got == expected
+
+    requests = pd.read_parquet(os.path.join(folder, "harvest_requests.parquet"))
+    missing = set()
+    for q in requests.itertuples(index=False):
+        n = 0
+        for y in range(q.start_year, q.end_year + 1):
+            season = f"{y}-{(y + 1) % 100:02d}"
+            for measure in ("Base", "Advanced"):
+                for entity in ("players", "teams"):
+                    n += 1
+                    mine = responses[(responses.run_id == q.run_id) & (responses.entity == entity)
+                                     & (responses.SEASON == season) & (responses.SEASON_TYPE == q.season_type)
+                                     & (responses.MEASURE == measure) & (responses.PER_MODE == q.per_mode)
+                                     & (responses.LEAGUE_ID == q.league_id)]
+                    if not mine.loadable.any():
+                        missing.add((int(q.run_id), n, int(mine.attempt.max()) if len(mine) else 0))
+    got = {(r["run_id"], r["pull_no"], r["last_attempt"]) for r in jobs.harvest_resume(spark, folder).collect()}
+    assert got == missing
