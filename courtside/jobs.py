@@ -258,16 +258,29 @@ def harvest_resume(spark, data_dir):
 # request time) whose audit lets it load. Written tables and files go to a
 # fresh folder under the session's checkpoint folder unless `out_dir` is given.
 
-def default_run(spark, data_dir) -> dict:
-    """The latest harvest request whose load audit does not halt, as a dict."""
+def default_run(spark, data_dir, recent: int = 8) -> dict:
+    """The latest harvest request whose load audit does not halt, as a dict.
+
+    Only the `recent` latest requests are audited at first (their responses
+    are picked by a semi-join on run id before any body is parsed); the
+    search widens only if none of them can load.
+    """
     requests = _t(spark, data_dir, "harvest_requests")
-    audit = pulls.load_audit(requests, _t(spark, data_dir, "responses"))
-    ok_runs = audit.where(~F.col("halt")).select("run_id").distinct()
-    row = (requests.join(ok_runs, "run_id", "left_semi")
-           .orderBy(F.col("requested_at").desc(), F.col("run_id").desc()).first())
-    if row is None:
-        raise ValueError("no harvest request can be loaded")
-    return row.asDict()
+    responses = _t(spark, data_dir, "responses")
+    latest_first = [F.col("requested_at").desc(), F.col("run_id").desc()]
+    total = None
+    while True:
+        candidates = requests.orderBy(*latest_first).limit(recent)
+        mine = responses.join(F.broadcast(candidates.select("run_id")), "run_id", "left_semi")
+        audit = pulls.load_audit(candidates, mine)
+        ok_runs = audit.where(~F.col("halt")).select("run_id").distinct()
+        row = candidates.join(ok_runs, "run_id", "left_semi").orderBy(*latest_first).first()
+        if row is not None:
+            return row.asDict()
+        total = requests.count() if total is None else total
+        if recent >= total:
+            raise ValueError("no harvest request can be loaded")
+        recent *= 4
 
 
 def _run(spark, data_dir, run_id):
