@@ -89,3 +89,20 @@ def test_reload_changes(spark):
             f"{f.name} {f.dataType.simpleString()}" for f in PLAYER_STORE_SCHEMA.fields if f.name != "LOADED_AT"))
     got = {r["PLAYER_ID"]: r["change"] for r in loads.reload_changes(history, batch).collect()}
     assert got == {1: "unchanged", 3: "new"}
+
+
+def test_export_writes_json_lines(spark, data_root, scratch):
+    import json
+
+    from courtside import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "export")
+    answers = jobs.export_json_records(spark, folder, out)
+    lines = spark.read.text(os.path.join(out, "answers")).collect()
+    records = [json.loads(r[0]) for r in lines]
+    assert len(records) == answers.count() > 0
+    assert all(set(r) == {"team1", "team2", "season"} for r in records)
+    assert all("NaN" not in r[0] for r in lines)
+    assert {json.dumps(json.loads(r["json"]), sort_keys=True) for r in answers.collect()} == {
+        json.dumps(r, sort_keys=True) for r in records}
