@@ -39,11 +39,16 @@ _DOUBLES = {f.name for f in PLAYER_STORE_SCHEMA.fields + TEAM_STORE_SCHEMA.field
             if isinstance(f.dataType, T.DoubleType)}
 
 
-def _latest_of_measure(columns: list[str], measure: str, fields: list[str]) -> Column:
-    """The latest version of the key's `measure` row, as a struct of `fields`."""
+def _latest_of_measure(measure: str, fields: list[str]) -> Column:
+    """The latest version of the key's `measure` row, as a struct of `fields`.
+
+    Ties on LOADED_AT are broken by a hash of the picked fields: rows that
+    differ only elsewhere give the same struct, so the result is
+    deterministic without hashing every column.
+    """
     is_measure = f"MEASURE = '{measure}'"
     value = f"CASE WHEN {is_measure} THEN struct({', '.join(fields)}) END"
-    order = f"CASE WHEN {is_measure} THEN {version_order_sql(columns)} END"
+    order = f"CASE WHEN {is_measure} THEN {version_order_sql(fields)} END"
     return F.expr(f"max_by({value}, {order})")
 
 
@@ -56,12 +61,11 @@ def player_profiles(player_stats: DataFrame) -> DataFrame:
     from the latest Advanced row of the same context, team and player (null
     when there is none). Advanced-only players are absent."""
     key = CONTEXT + ["PLAYER_ID"]
-    columns = player_stats.columns
     grouped = (
         player_stats.where(F.col("MEASURE").isin(BASE, ADVANCED))
         .groupBy(*key)
-        .agg(_latest_of_measure(columns, BASE, PLAYER_BASE_FIELDS).alias("b"),
-             _latest_of_measure(columns, ADVANCED, ["TEAM_ID"] + PLAYER_PROFILE_ADVANCED).alias("a"))
+        .agg(_latest_of_measure(BASE, PLAYER_BASE_FIELDS).alias("b"),
+             _latest_of_measure(ADVANCED, ["TEAM_ID"] + PLAYER_PROFILE_ADVANCED).alias("a"))
         .where(F.col("b").isNotNull())
     )
     exprs = {c: c for c in key}
@@ -75,12 +79,11 @@ def team_profiles(team_stats: DataFrame) -> DataFrame:
     from the latest Advanced row of the same context and team. Nothing is
     summed: a team profile is the service's own season line."""
     key = CONTEXT + ["TEAM_ID"]
-    columns = team_stats.columns
     grouped = (
         team_stats.where(F.col("MEASURE").isin(BASE, ADVANCED))
         .groupBy(*key)
-        .agg(_latest_of_measure(columns, BASE, TEAM_BASE_FIELDS).alias("b"),
-             _latest_of_measure(columns, ADVANCED, TEAM_PROFILE_ADVANCED).alias("a"))
+        .agg(_latest_of_measure(BASE, TEAM_BASE_FIELDS).alias("b"),
+             _latest_of_measure(ADVANCED, TEAM_PROFILE_ADVANCED).alias("a"))
         .where(F.col("b").isNotNull())
     )
     exprs = {c: c for c in key}
@@ -97,7 +100,7 @@ def measure_slice(player_stats: DataFrame) -> DataFrame:
     picked = (
         player_stats.where(F.col("MEASURE") == ADVANCED)
         .groupBy(*key)
-        .agg(F.expr(f"max_by(struct({', '.join(fields)}), {version_order_sql(player_stats.columns)})").alias("a"))
+        .agg(F.expr(f"max_by(struct({', '.join(fields)}), {version_order_sql(fields)})").alias("a"))
     )
     out = CONTEXT + ["TEAM_ID", "PLAYER_ID"] + PLAYER_ADVANCED_METRICS
     return picked.selectExpr(*[_clean(c if c in key else f"a.{c}", c) for c in out])

@@ -20,7 +20,8 @@ from courtside.schema import PLAYER_STORE_SCHEMA, TAGS, TEAM_STORE_SCHEMA
 
 
 def version_order_sql(columns: Sequence[str], order_col: str = "LOADED_AT") -> str:
-    """Sort key of stored versions: `order_col`, then a hash of the whole row."""
+    """Sort key of stored versions: `order_col`, then a hash of `columns`
+    (the columns the pick returns, so equal picks tie harmlessly)."""
     return f"struct(`{order_col}`, xxhash64({', '.join(f'`{c}`' for c in columns)}))"
 
 
