@@ -232,12 +232,23 @@ def pull_outcomes(spark, data_dir):
     return pulls.pull_outcomes(_t(spark, data_dir, "responses"))
 
 
-def ingest_player_responses(spark, data_dir):
-    return resp.ingest_responses(_t(spark, data_dir, "responses"), "players")
+def _ingest(spark, data_dir, entity, quarantine_dir):
+    responses = _t(spark, data_dir, "responses")
+    bad = pulls.quarantine(responses.where(F.col("entity") == entity))
+    write_table(bad, quarantine_dir or os.path.join(new_run_dir(spark, "ingest"), "quarantine", entity))
+    return resp.ingest_responses(responses, entity)
+
+
+def ingest_player_responses(spark, data_dir, quarantine_dir=None):
+    """Typed player rows of every pull's counting response; responses that
+    cannot be loaded are written, with their reason, to `quarantine_dir`
+    (default: a new folder under the checkpoint folder)."""
+    return _ingest(spark, data_dir, "players", quarantine_dir)
 
 
-def ingest_team_responses(spark, data_dir):
-    return resp.ingest_responses(_t(spark, data_dir, "responses"), "teams")
+def ingest_team_responses(spark, data_dir, quarantine_dir=None):
+    """Typed team rows; quarantine as for players."""
+    return _ingest(spark, data_dir, "teams", quarantine_dir)
 
 
 def response_header_drift(spark, data_dir):

@@ -13,6 +13,7 @@ success per league.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ from courtside.sources.responses import parse_bodies, parse_rows
 from courtside.operators.loads import loaded_partitions, run_batch
 
 ENTITIES = ("players", "teams")
+log = logging.getLogger(__name__)
 
 
 class HarvestHalted(RuntimeError):
@@ -63,6 +65,7 @@ def harvest(spark: SparkSession, harvest_requests: DataFrame, responses: DataFra
     if not audit or any(r["halt"] for r in audit):
         raise HarvestHalted(f"run {run_id}: no successful pull for an entity; nothing written")
     rows = {r["entity"]: r["rows"] for r in audit}
+    log.info("run %s: rows parsed per entity %s", run_id, rows)
     write_tables = harvest_requests.where(F.col("run_id") == run_id).select("write_tables").first()[0]
     created = {}
     for entity in ENTITIES:
