@@ -146,3 +146,36 @@ def test_stream_ingest_and_resume_match_brute_force(spark, data_root):
                         missing.add((int(q.run_id), n, int(mine.attempt.max()) if len(mine) else 0))
     got = {(r["run_id"], r["pull_no"], r["last_attempt"]) for r in jobs.harvest_resume(spark, folder).collect()}
     assert got == missing
+
+
+def test_header_drift_matches_brute_force(spark, data_root):
+    from courtside.schema import (PLAYER_ADVANCED_METRICS, PLAYER_BASE_METRICS, PLAYER_STORE_COLUMNS,
+                                  TEAM_ADVANCED_METRICS, TEAM_BASE_METRICS, TEAM_STORE_COLUMNS)
+    folder = os.path.join(data_root, "sf0.1")
+    responses = pd.read_parquet(os.path.join(folder, "responses.parquet"))
+    key = ["run_id", "entity"] + TAGS
+    ok = responses[responses.status == "ok"].sort_values(["attempt", "response_id"])
+    counting = ok.groupby(key, dropna=False).head(1)
+    expected = {}
+    for r in counting.itertuples(index=False):
+        try:
+            headers = json.loads(r.body)["resultSets"][0]["headers"]
+        except Exception:
+            continue
+        if headers is None:
+            continue
+        data = PLAYER_DATA_COLUMNS if r.entity == "players" else TEAM_DATA_COLUMNS
+        store = PLAYER_STORE_COLUMNS if r.entity == "players" else TEAM_STORE_COLUMNS
+        base, adv = ((PLAYER_BASE_METRICS, PLAYER_ADVANCED_METRICS) if r.entity == "players"
+                     else (TEAM_BASE_METRICS, TEAM_ADVANCED_METRICS))
+        other = set(adv) - set(base) if r.MEASURE == "Base" else set(base) - set(adv)
+        wanted = [c for c in data if c not in other]
+        known = [h for h in headers if h in data]
+        expected[int(r.response_id)] = (
+            sorted({c for c in wanted if c not in headers}),
+            sorted({h for h in headers if h not in store}),
+            [data.index(h) for h in known] != sorted(data.index(h) for h in known),
+        )
+    got = {r["response_id"]: (list(r["missing"]), list(r["extra"]), r["reordered"])
+           for r in jobs.response_header_drift(spark, folder).collect()}
+    assert got == expected
