@@ -12,17 +12,24 @@ at once, which is what keeps the request rate polite.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from courtside.schema import RESPONSES_SCHEMA, TAGS
 
 
+# The fetch loop runs on executors; ship its code with the task so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """Retry and pacing settings of a harvest."""
