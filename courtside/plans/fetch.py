@@ -51,7 +51,8 @@ class FetchError(Exception):
         self.body = body
 
 
-# fetch(entity, params) -> (http_status, body); raises FetchError on failure.
+# fetch(entity, params) -> (http_status, body); raises on failure (FetchError
+# carries the HTTP status and body of an error response).
 Fetcher = Callable[[str, dict], tuple]
 
 
@@ -82,8 +83,11 @@ def _attempt_rows(pull: dict, fetch: Fetcher, policy: FetchPolicy, sleep: Callab
         try:
             status, body = fetch(pull["entity"], params)
             row.update(status="ok", http_status=status, body=body, error=None)
-        except FetchError as e:
-            row.update(status="error", http_status=e.http_status, body=e.body, error=str(e))
+        except Exception as e:
+            # Any failure of the request counts as a failed attempt; FetchError
+            # (or any exception with the same attributes) adds status and body.
+            row.update(status="error", http_status=getattr(e, "http_status", None),
+                       body=getattr(e, "body", None), error=str(e) or type(e).__name__)
         row.update(fetched_at=fetched, landed_at=_now())
         rows.append(row)
         if row["status"] == "ok":
