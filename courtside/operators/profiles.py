@@ -4,8 +4,8 @@ Base and Advanced arrive as separate sparse rows of one table. Instead of
 deduplicating each measure and joining them back (two shuffles), a profile is
 one grouped aggregate over the context and id: the latest Base version and the
 latest Advanced version of the key are picked side by side, each as the
-max_by on (LOADED_AT, row hash). Copies collapse map-side, and the plan has
-a single exchange.
+max_by on LOADED_AT, ties broken by a hash of the picked fields. Copies
+collapse map-side, and the plan has a single exchange.
 """
 
 from __future__ import annotations
