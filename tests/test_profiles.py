@@ -131,3 +131,34 @@ def test_skew_safe_positions_match_the_window(spark):
         *CONTEXT, "TEAM_ID", "PLAYER_ID", "position")
     assert split.count() == plain.count() == 179
     assert split.exceptAll(plain).count() == 0
+
+
+def test_team_lists_on_odd_rows(spark):
+    from courtside.operators import teams
+    from courtside.schema import ROSTER_REQUESTS_SCHEMA
+
+    rows = [
+        team(season="2025-26", TEAM_ID=1610612705, TEAM_NAME="Zeta"),
+        team(season="2025-26", TEAM_ID=1610612701, TEAM_NAME="Alpha"),
+        team(season="2025-26", TEAM_ID=1610612701, TEAM_NAME="Alpha "),
+        team(season="2025-26", TEAM_ID=1610612702, TEAM_NAME=None),
+        team(season="2025-26", league="10", TEAM_ID=1611661301, TEAM_NAME="Wave"),
+        team(season="2025-26", league="20", TEAM_ID=1612709987, TEAM_NAME="POOL"),
+        team(season="2025-26", league="20", TEAM_ID=1612000000, TEAM_NAME="Nowhere"),
+        team(season="2025-26", measure="Advanced", TEAM_ID=1610612709, TEAM_NAME="OnlyAdvanced"),
+        team(season="2024-25", TEAM_ID=1610612799, TEAM_NAME="Old"),
+    ]
+    df = _teams(spark, rows)
+    req = spark.createDataFrame([(i, T0, 1, None, lg) for i, lg in enumerate(["NBA", None, "nba", "WNBA", "International"])],
+                                ROSTER_REQUESTS_SCHEMA)
+    got = {}
+    for r in teams.teams_for_leagues(req, df).collect():
+        got.setdefault(r["league"], []).append((r["position"], r["TEAM_ID"], r["TEAM_NAME"]))
+    nba = [(1, 1610612701, "Alpha"), (2, 1610612701, "Alpha "), (3, 1610612705, "Zeta"), (4, 1610612702, None)]
+    assert sorted(got["NBA"]) == nba and sorted(got[None]) == nba
+    assert [t for _, t, _ in sorted(got["nba"])] == [1610612701, 1610612701, 1612000000, 1612709987,
+                                                    1611661301, 1610612705, 1610612702]
+    assert sorted(got["WNBA"]) == [(1, 1611661301, "Wave")]
+    assert sorted(got["International"]) == [(1, 1612709987, "POOL")]
+    latest = {(r["league"], r["TEAM_ID"]): r["SEASON"] for r in teams.teams_latest_by_league(df).collect()}
+    assert latest[("NBA", 1610612701)] == "2025-26" and ("NBA", 1610612799) not in latest
