@@ -162,3 +162,28 @@ def test_team_lists_on_odd_rows(spark):
     assert sorted(got["International"]) == [(1, 1612709987, "POOL")]
     latest = {(r["league"], r["TEAM_ID"]): r["SEASON"] for r in teams.teams_latest_by_league(df).collect()}
     assert latest[("NBA", 1610612701)] == "2025-26" and ("NBA", 1610612799) not in latest
+
+
+def test_trends_skip_gaps_and_careers_count_every_team(spark):
+    rows = [
+        team(season="2020-21", TEAM_ID=ALPHA, TEAM_NAME="A", GP=82, W_PCT=0.5, PTS=100.0),
+        team(season="2022-23", TEAM_ID=ALPHA, TEAM_NAME="A", GP=82, W_PCT=0.6, PTS=None),
+        team(season="2023-24", TEAM_ID=ALPHA, TEAM_NAME="A", GP=82, W_PCT=0.55, PTS=104.0),
+        team(season="2023-24", TEAM_ID=ALPHA, TEAM_NAME="A", GP=82, W_PCT=0.7, per_mode="Totals"),
+    ]
+    got = {r["SEASON"]: r for r in leaders.season_trends(_teams(spark, rows)).collect()}
+    assert got["2020-21"]["prev_season"] is None and got["2020-21"]["W_PCT_change"] is None
+    assert got["2022-23"]["prev_season"] == "2020-21" and abs(got["2022-23"]["W_PCT_change"] - 0.1) < 1e-12
+    assert got["2022-23"]["PTS_change"] is None and got["2023-24"]["PTS_change"] is None
+    assert abs(got["2023-24"]["W_PCT_change"] + 0.05) < 1e-12
+
+    players = [
+        player(season="2023-24", PLAYER_ID=8, TEAM_ID=1610612702, PTS=3.0),
+        player(season="2023-24", PLAYER_ID=8, TEAM_ID=ALPHA, league="10", PTS=5.0),
+        player(season="2022-23", PLAYER_ID=8, TEAM_ID=ALPHA, PTS=1.0),
+        player(season="2022-23", PLAYER_ID=8, TEAM_ID=ALPHA, PTS=1.0, season_type="Playoffs"),
+        player(season="2021-22", PLAYER_ID=8, TEAM_ID=ALPHA, measure="Advanced"),
+    ]
+    career = [(r["season_no"], r["SEASON"], r["TEAM_ID"], r["LEAGUE_ID"]) for r in
+              rosters.player_career(_players(spark, players)).orderBy("season_no").collect()]
+    assert career == [(1, "2022-23", ALPHA, "00"), (2, "2023-24", ALPHA, "10"), (3, "2023-24", 1610612702, "00")]
