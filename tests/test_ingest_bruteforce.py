@@ -179,3 +179,37 @@ def test_header_drift_matches_brute_force(spark, data_root):
     got = {r["response_id"]: (list(r["missing"]), list(r["extra"]), r["reordered"])
            for r in jobs.response_header_drift(spark, folder).collect()}
     assert got == expected
+
+
+def test_pull_status_and_refresh_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    responses = pd.read_parquet(os.path.join(folder, "responses.parquet"))
+    key = ["run_id", "entity"] + TAGS
+    expected = {}
+    for (league, season), g in responses.groupby(["LEAGUE_ID", "SEASON"]):
+        per_pull = g.groupby(key).status.apply(lambda s: (s == "ok").any())
+        expected[(league, season)] = (len(g), int((g.status == "ok").sum()), int((g.status != "ok").sum()),
+                                      len(per_pull), int((~per_pull).sum()))
+    got = {(r["LEAGUE_ID"], r["SEASON"]): (r["attempts"], r["ok"], r["errors"], r["pulls"], r["failed_pulls"])
+           for r in jobs.stream_pull_status(spark, folder, os.path.join(spark.sparkContext.getCheckpointDir(), "p"))
+           .collect()}
+    assert got == expected
+
+    reasons = {int(r.response_id): _reason(r) for r in responses.itertuples(index=False)}
+    responses["loadable"] = [reasons[int(i)] in (None, "no_id") for i in responses.response_id]
+    day = responses.fetched_at.max().tz_convert("UTC").date() if responses.fetched_at.dt.tz is not None \
+        else responses.fetched_at.max().date()
+    y = day.year - (1 if day.month < 10 else 0)
+    season = f"{y}-{(y + 1) % 100:02d}"
+    fetched_day = responses.fetched_at.dt.tz_convert("UTC").dt.date if responses.fetched_at.dt.tz is not None \
+        else responses.fetched_at.dt.date
+    usable = responses[(responses.status == "ok") & responses.loadable & (fetched_day <= day)
+                       & (responses.SEASON == season) & (responses.SEASON_TYPE == "Regular Season")
+                       & (responses.PER_MODE == "PerGame")]
+    loaded = {lg: usable[usable.LEAGUE_ID == lg][["entity", "MEASURE"]].drop_duplicates().shape[0]
+              for lg in ("00", "10")}
+    status = {r["LEAGUE_ID"]: r for r in jobs.refresh_current_season(
+        spark, folder, out_dir=os.path.join(spark.sparkContext.getCheckpointDir(), "r")).collect()}
+    assert {lg: (r["SEASON"], r["planned"], r["loaded"]) for lg, r in status.items()} == {
+        lg: (season, 4, n) for lg, n in loaded.items()}
+    assert all(r["all_success"] == all(n == 4 for n in loaded.values()) for r in status.values())
