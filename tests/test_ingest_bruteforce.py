@@ -213,3 +213,25 @@ def test_pull_status_and_refresh_match_brute_force(spark, data_root):
     assert {lg: (r["SEASON"], r["planned"], r["loaded"]) for lg, r in status.items()} == {
         lg: (season, 4, n) for lg, n in loaded.items()}
     assert all(r["all_success"] == all(n == 4 for n in loaded.values()) for r in status.values())
+
+
+def test_approximations_stay_within_their_bounds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    stats = pd.read_parquet(os.path.join(folder, "player_stats.parquet"))
+    exact = stats.groupby("LEAGUE_ID").PLAYER_ID.nunique().to_dict()
+    approx = {r["LEAGUE_ID"]: r["players"] for r in jobs.approx_distinct_players(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+    profiles = jobs.player_profiles(spark, folder).select("LEAGUE_ID", "SEASON", "SEASON_TYPE", "PER_MODE", "PTS")
+    points = profiles.where("PTS IS NOT NULL").toPandas()
+    groups = {k: sorted(g.PTS) for k, g in points.groupby(["LEAGUE_ID", "SEASON", "SEASON_TYPE", "PER_MODE"])}
+    rows = jobs.league_stat_percentiles(spark, folder).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = groups[(r["LEAGUE_ID"], r["SEASON"], r["SEASON_TYPE"], r["PER_MODE"])]
+        n = len(values)
+        assert r["players"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
