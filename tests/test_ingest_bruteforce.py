@@ -235,3 +235,65 @@ def test_approximations_stay_within_their_bounds(spark, data_root):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+def _multiset(df: pd.DataFrame, columns) -> list:
+    return sorted((tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)),
+                  key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+def _norm(v):
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).isoformat()
+    if hasattr(v, "item"):
+        v = v.item()
+    return v
+
+
+def test_loads_match_brute_force(spark, data_root):
+    from courtside.schema import PLAYER_STORE_COLUMNS
+
+    folder = os.path.join(data_root, "sf0.01")
+    store = pd.read_parquet(os.path.join(folder, "player_stats.parquet"))
+    responses = pd.read_parquet(os.path.join(folder, "responses.parquet"))
+    run = jobs.default_run(spark, folder)
+    mine = responses[responses.run_id == run["run_id"]].copy()
+    batch = pd.DataFrame(brute_force(mine, "players"),
+                         columns=["response_id", "run_id", "row_no"] + TAGS + PLAYER_DATA_COLUMNS)
+    data = [c for c in PLAYER_STORE_COLUMNS if c != "LOADED_AT"]
+    seasons = [f"{y}-{(y + 1) % 100:02d}" for y in range(run["start_year"], run["end_year"] + 1)]
+
+    kept = store[~(store.SEASON.isin(seasons) & (store.LEAGUE_ID == run["league_id"]))]
+    got = jobs.drop_refresh_scope(spark, folder).toPandas()
+    assert _multiset(got, PLAYER_STORE_COLUMNS) == _multiset(kept, PLAYER_STORE_COLUMNS)
+
+    got = jobs.append_batch(spark, folder).toPandas()
+    assert _multiset(got, data) == _multiset(pd.concat([store[data], batch[data]]), data)
+
+    got = jobs.replace_requested_seasons(spark, folder).toPandas()
+    assert _multiset(got, data) == _multiset(pd.concat([kept[data], batch[data]]), data)
+
+    reasons = {int(r.response_id): _reason(r) for r in mine.itertuples(index=False)}
+    ok = mine[(mine.entity == "players") & (mine.status == "ok")].sort_values(["attempt", "response_id"])
+    counting = ok.groupby(["run_id", "entity"] + TAGS).head(1)
+    replaced = {tuple(r[t] for t in TAGS) for _, r in counting.iterrows()
+                if reasons[int(r.response_id)] in (None, "no_id")}
+    untouched = store[[tuple(r) not in replaced for r in store[TAGS].itertuples(index=False, name=None)]]
+    got = jobs.store_replace_seasons(spark, folder).toPandas()
+    assert _multiset(got, data) == _multiset(pd.concat([untouched[data], batch[data]]), data)
+    old = got[got.LOADED_AT.notna() & [tuple(r) not in replaced for r in got[TAGS].itertuples(index=False, name=None)]]
+    assert _multiset(old, PLAYER_STORE_COLUMNS) == _multiset(untouched, PLAYER_STORE_COLUMNS)
+
+    changes = {tuple(r[:6]): r[6] for r in jobs.reload_changes(spark, folder).collect()}
+    key = TAGS + ["PLAYER_ID"]
+    scope = {tuple(r) for r in batch[TAGS].itertuples(index=False, name=None)}
+    in_scope = store[[tuple(r) in scope for r in store[TAGS].itertuples(index=False, name=None)]]
+    store_keys = {tuple(r) for r in in_scope[key].itertuples(index=False, name=None)}
+    batch_keys = {tuple(r) for r in batch[key].itertuples(index=False, name=None)}
+    assert set(changes) == store_keys | batch_keys
+    assert {k for k, v in changes.items() if v == "new"} == batch_keys - store_keys
+    assert {k for k, v in changes.items() if v == "removed"} == store_keys - batch_keys
