@@ -297,3 +297,18 @@ def test_loads_match_brute_force(spark, data_root):
     assert set(changes) == store_keys | batch_keys
     assert {k for k, v in changes.items() if v == "new"} == batch_keys - store_keys
     assert {k for k, v in changes.items() if v == "removed"} == store_keys - batch_keys
+
+
+def test_created_store_and_snapshot_hold_the_batch(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    responses = pd.read_parquet(os.path.join(folder, "responses.parquet"))
+    run = jobs.default_run(spark, folder)
+    batch = pd.DataFrame(brute_force(responses[responses.run_id == run["run_id"]], "players"),
+                         columns=["response_id", "run_id", "row_no"] + TAGS + PLAYER_DATA_COLUMNS)
+    data = TAGS + PLAYER_DATA_COLUMNS
+    root = spark.sparkContext.getCheckpointDir()
+    created = jobs.store_create(spark, folder, out_dir=os.path.join(root, "created")).toPandas()
+    snapshot = jobs.snapshot_export(spark, folder, out_dir=os.path.join(root, "snap")).toPandas()
+    assert list(created.columns) == data and list(snapshot.columns) == data
+    assert _multiset(created, data) == _multiset(batch, data) == _multiset(snapshot, data)
+    assert set(created.LEAGUE_ID) == {run["league_id"]}
