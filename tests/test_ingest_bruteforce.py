@@ -285,7 +285,9 @@ def test_loads_match_brute_force(spark, data_root):
     untouched = store[[tuple(r) not in replaced for r in store[TAGS].itertuples(index=False, name=None)]]
     got = jobs.store_replace_seasons(spark, folder).toPandas()
     assert _multiset(got, data) == _multiset(pd.concat([untouched[data], batch[data]]), data)
-    old = got[got.LOADED_AT.notna() & [tuple(r) not in replaced for r in got[TAGS].itertuples(index=False, name=None)]]
+    outside = pd.Series([tuple(r) not in replaced for r in got[TAGS].itertuples(index=False, name=None)],
+                        index=got.index)
+    old = got[got.LOADED_AT.notna() & outside]
     assert _multiset(old, PLAYER_STORE_COLUMNS) == _multiset(untouched, PLAYER_STORE_COLUMNS)
 
     changes = {tuple(r[:6]): r[6] for r in jobs.reload_changes(spark, folder).collect()}
