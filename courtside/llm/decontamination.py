@@ -88,7 +88,7 @@ def shared_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13
     documents, repeated rows and null ids included: doc_id, n_words, n_hit,
     n_items, items_sha256 and items, the sorted ids as strings. Null and empty
     texts have no words and no hits. Items without an id count as one item
-    with an empty id. `documents` must read the same rows each time.
+    with an empty id. A column text_key is passed on.
     """
     schema = f"key: {{}}, n_words: long, marks: {_MARKS}".replace(": ", " ")
     items = tables.settled(
@@ -101,8 +101,9 @@ def shared_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13
     passages = tables.small(
         items.select("key", "size", F.explode("windows").alias("passage")).groupBy("passage", "size").agg(F.collect_set("key").alias("items")), size)
 
-    keyed = documents.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id")).alias("key"), F.col("text").cast("string").alias("text"))
-    key = f"struct<row:long,doc_id:{documents.schema['doc_id'].dataType.simpleString()}>"
+    kept = [c for c in ("doc_id", "text_key") if c in documents.columns]
+    keyed = documents.select(F.struct(F.monotonically_increasing_id().alias("row"), *kept).alias("key"), F.col("text").cast("string").alias("text"))
+    key = keyed.schema["key"].dataType.simpleString()
     marked = keyed.mapInArrow(_mark_texts(window, gram, short, False), schema.format(key))
     # The empty mark keeps a row for documents that share nothing.
     marks = marked.select("key", "n_words", F.explode(F.concat(F.expr(f"cast(array(null) as {_MARKS})"), "marks")).alias("m")).select("key", "n_words", "m.*")
@@ -112,7 +113,7 @@ def shared_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13
     spans = F.array_sort(F.collect_set(F.when(F.col("items").isNotNull(), F.struct((F.col("start") + F.col("step")).alias("a"), (F.col("start") + F.col("step") + F.col("size")).alias("b")))))
     by_row = hits.groupBy("key").agg(F.max("n_words").alias("n_words"), spans.alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.expr("aggregate(spans, struct(0 as upto, 0L as n), (s, x) -> struct(greatest(s.upto, x.b) as upto, s.n + greatest(0, x.b - greatest(s.upto, x.a)) as n), s -> s.n)")
-    return by_row.select("key.doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "items")
+    return by_row.select(*(f"key.{c}" for c in kept), "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "items")
 
 
 def flag_contaminated(passages: DataFrame, least_share: int = 20) -> DataFrame:
@@ -120,6 +121,14 @@ def flag_contaminated(passages: DataFrame, least_share: int = 20) -> DataFrame:
     return passages.withColumn("contaminated", F.expr(f"n_hit > 0 and {least_share} * n_hit >= n_words"))
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that aren't contaminated, with all their columns and repeated rows."""
+    keyed = documents.withColumn("text_key", F.xxhash64(F.col("text").cast("string")))
+    bad = flag_contaminated(shared_passages(keyed, benchmark)).where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    bad = tables.settled(bad, "contaminated")
+    return keyed.join(tables.small(bad, bad.count()), keyed["doc_id"].eqNullSafe(bad["_id"]) & (keyed["text_key"] == bad["_key"]), "left_anti").select(*documents.columns)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contamination of every document by the benchmark."""
     found = shared_passages(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))
