@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,12 +27,13 @@ from courtside.llm.tokens import chunks, prefix_hashes, span_hashes
 
 #: Bytes of a gram, and strings that are dealt together around a common print.
 GRAM, STEP = 40, 8
-#: Uses of a print in one task chunk, and in all, from which it counts as common.
-COMMON_HERE, COMMON = 8, 2_000
+#: Uses of a print in one task chunk, and in all, from which it counts as common: its stretches,
+#: of some 130 bytes each, would fill a shard.
+COMMON_HERE, COMMON = 64, 15_000
 #: Stretches that a task remembers to leave out their later copies.
 REMEMBERED = 500_000
 #: Bytes of stretches for one suffix array.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 
 def _prints(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -88,7 +90,7 @@ def _cut_stretches(length: int) -> Callable:
             head, size, place, text, prints, sums = _prints(data, offsets, length)
             def among(column: str) -> np.ndarray:
                 lists = rows.column(column)
-                owner = np.repeat(np.arange(len(lists)), np.nan_to_num(np.array(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False), float)).astype(int))
+                owner = np.repeat(np.arange(len(lists)), np.nan_to_num(np.array(pc.list_value_length(lists).to_numpy(zero_copy_only=False), float)).astype(int))
                 tag = lambda p, t: p ^ (t.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 return np.isin(tag(prints, text), tag(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), owner))
 
@@ -120,6 +122,14 @@ def _cut_stretches(length: int) -> Callable:
                         seen.clear()
                     seen[p, w] = mine
                     blobs.append(raw[i : i + n + length - 1])
+            # Marked stretches that follow each other are one.
+            done = np.array([b is None for b in blobs], bool)
+            new = np.ones(len(done), bool)
+            new[1:] = ~(done[1:] & done[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1]))
+            one = np.flatnonzero(new)
+            if len(one):
+                count, blobs = np.add.reduceat(count, one), [blobs[k] for k in one]
+            part, key, text, within = part[one], key[one], text[one], within[one]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part.view(np.int64)), pa.array(key), rows.column("doc_id").take(pa.array(text)), pa.array(within), pa.array(count.astype(np.int32)), pa.array(blobs, pa.binary())],
                 ["part", "key", "doc_id", "start", "size", "stretch"])
@@ -130,9 +140,9 @@ def _cut_stretches(length: int) -> Callable:
 def _mark_later(length: int) -> Callable:
     """In one shard, runs of starts whose string also starts earlier."""
     def run(table: pa.Table) -> pa.Table:
-        known = table.filter(pa.compute.is_null(table["stretch"])).select(["key", "start", "size"])
-        table = table.filter(pa.compute.is_valid(table["stretch"]))
-        table = table.take(pa.compute.sort_indices(table, [("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")], null_placement="at_start"))
+        known = table.filter(pc.is_null(table["stretch"])).select(["key", "start", "size"])
+        table = table.filter(pc.is_valid(table["stretch"]))
+        table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")], null_placement="at_start"))
         if table.num_rows < 2:
             return known
         blobs = table["stretch"].to_pylist()
