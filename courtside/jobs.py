@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import utc_date
-from courtside.operators import leaders, loads, matchups, profiles, pulls, reports, rosters, seasons, teams, validation
+from courtside.operators import games, leaders, loads, matchups, players, profiles, pulls, reports, rosters, seasons, teams, validation
 from courtside.plans.harvest import HarvestHalted, harvest
 from courtside.plans.harvest import refresh_current_season as refresh
 from courtside.session import new_run_dir
@@ -269,29 +269,15 @@ def harvest_resume(spark, data_dir):
 # request time) whose audit lets it load. Written tables and files go to a
 # fresh folder under the session's checkpoint folder unless `out_dir` is given.
 
-def default_run(spark, data_dir, recent: int = 8) -> dict:
-    """The latest harvest request whose load audit does not halt, as a dict.
-
-    Only the `recent` latest requests are audited at first (their responses
-    are picked by a semi-join on run id before any body is parsed); the
-    search widens only if none of them can load.
-    """
+def default_run(spark, data_dir) -> dict:
+    """The latest harvest request whose load audit does not halt, as a dict."""
     requests = _t(spark, data_dir, "harvest_requests")
-    responses = _t(spark, data_dir, "responses")
-    latest_first = [F.col("requested_at").desc(), F.col("run_id").desc()]
-    total = None
-    while True:
-        candidates = requests.orderBy(*latest_first).limit(recent)
-        mine = responses.join(F.broadcast(candidates.select("run_id")), "run_id", "left_semi")
-        audit = pulls.load_audit(candidates, mine)
-        ok_runs = audit.where(~F.col("halt")).select("run_id").distinct()
-        row = candidates.join(ok_runs, "run_id", "left_semi").orderBy(*latest_first).first()
-        if row is not None:
-            return row.asDict()
-        total = requests.count() if total is None else total
-        if recent >= total:
-            raise ValueError("no harvest request can be loaded")
-        recent *= 4
+    audit = pulls.load_audit(requests, _t(spark, data_dir, "responses"))
+    loadable = requests.join(audit.where(~F.col("halt")).select("run_id").distinct(), "run_id", "left_semi")
+    row = loadable.orderBy(F.col("requested_at").desc(), F.col("run_id").desc()).first()
+    if row is None:
+        raise ValueError("no harvest request can be loaded")
+    return row.asDict()
 
 
 def _run(spark, data_dir, run_id):
@@ -470,3 +456,26 @@ def stream_pull_status(spark, data_dir, out_dir=None):
                                    os.path.join(root, "checkpoint"))
     q.awaitTermination()
     return streams.pull_status_report(spark.table(table))
+
+
+# Single games and players ------------------------------------------------------
+
+def player_comparison(spark, data_dir):
+    """The two top scorers of each league and season side by side."""
+    return players.compare_players(_t(spark, data_dir, "player_stats"))
+
+
+def _games(spark, data_dir):
+    return spark.read.parquet(table_path(data_dir, "games"))
+
+
+def home_away_splits(spark, data_dir):
+    return games.home_away_splits(_games(spark, data_dir))
+
+
+def recent_form(spark, data_dir):
+    return games.recent_form(_games(spark, data_dir))
+
+
+def strength_of_schedule(spark, data_dir):
+    return games.strength_of_schedule(_games(spark, data_dir))

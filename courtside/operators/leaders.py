@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.operators.profiles import one_row_per_team, player_profiles, team_profiles
 from courtside.operators.windows import position_in_group, top_per_group
 from courtside.schema import CONTEXT
+from courtside.session import settled
 
 
 def league_leaders(player_stats: DataFrame, k: int = 10) -> DataFrame:
@@ -34,7 +35,7 @@ def player_percentile_ranks(player_stats: DataFrame) -> DataFrame:
     accumulated in descending order and joined back; no window ever holds a
     whole context's players.
     """
-    profiles = player_profiles(player_stats).select(*CONTEXT, "PLAYER_ID", "PTS")
+    profiles = settled(player_profiles(player_stats).select(*CONTEXT, "PLAYER_ID", "PTS"), "points")
     hist = profiles.where(F.col("PTS").isNotNull()).groupBy(*CONTEXT, "PTS").agg(F.count("*").alias("_k"))
     desc = Window.partitionBy(*CONTEXT).orderBy(F.col("PTS").desc())
     ranks = hist.select(

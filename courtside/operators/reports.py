@@ -12,8 +12,8 @@ from courtside.functions.formatting import (
     percent_text_sql,
     team_record_sql,
 )
-from courtside.operators.profiles import one_row_per_team, player_profiles
-from courtside.operators.rosters import hot_rosters, ranked_rosters
+from courtside.operators.profiles import one_row_per_team
+from courtside.operators.rosters import ranked_rosters
 from courtside.operators.versions import latest_store_rows
 from courtside.schema import CONTEXT, TAGS
 
@@ -24,7 +24,7 @@ ROSTER_RATINGS = ["OFF_RATING", "DEF_RATING", "NET_RATING"]
 
 def roster_report(player_stats: DataFrame) -> DataFrame:
     """Every roster as the seventeen-column display table, top scorer first."""
-    ranked = ranked_rosters(player_profiles(player_stats), hot_rosters(player_stats))
+    ranked = ranked_rosters(player_stats)
     return ranked.selectExpr(
         *CONTEXT, "TEAM_ID", "position", "PLAYER_ID",
         f"{null_text_sql('PLAYER_NAME')} AS PLAYER_NAME",

@@ -30,48 +30,23 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
-# Groups above this many rows are numbered by the split path below.
-HOT_GROUP_ROWS = 1_000_000
+# Ids of one slice span this many values at most.
+ID_BLOCK = 1 << 14
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> list:
-    """Keys of the groups of `rows` holding more than `hot_rows` rows.
+def position_by_value(df: DataFrame, group: Sequence[str], value: str, ids: Sequence[str], name: str = "position") -> DataFrame:
+    """Number each group's rows from 1: `value` descending with nulls last, ties by `ids`.
 
-    A cheap partial count over the grouping columns only; the result has at
-    most (rows / hot_rows) keys, so it is safe to bring to the driver.
+    A group is cut into slices by its rows' own values: one `value` and one
+    block of the first id. A position is the number of rows in earlier slices
+    plus the place in the slice, so no task sorts a whole group, however large.
+    `df` is read twice; pass a written table if it is costly.
     """
-    return rows.groupBy(*group).count().where(F.col("count") > hot_rows).select(*group).collect()
-
-
-def skew_safe_position(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position",
-                       hot_keys: list | None = None, parts: int | None = None) -> DataFrame:
-    """position_in_group that never hands a huge group to one task.
-
-    Groups not listed in `hot_keys` are numbered by a plain window. Listed
-    groups (a short list, see hot_groups) are range-partitioned on group and
-    order, which splits each over many tasks; a row's position is its index
-    within its range partition plus the rows of its group in earlier
-    partitions. Those counts form a table of (hot group, partition) rows,
-    broadcast back. Both uses of the range-partitioned rows read the same
-    exchange, so they agree.
-    """
-    group = list(group)
-    if not hot_keys:
-        return position_in_group(df, group, order, name)
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = spark.createDataFrame(hot_keys, df.select(*group).schema)
-    # Group keys may be null; the semi/anti joins compare them null-safely.
-    cond = [df[c].eqNullSafe(hot[c]) for c in group]
-    normal = position_in_group(df.join(F.broadcast(hot), cond, "left_anti"), group, order, name)
-    ranged = df.join(F.broadcast(hot), cond, "left_semi") \
-        .repartitionByRange(parts, *[F.col(c) for c in group], *order) \
-        .withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order)))
-    counts = ranged.groupBy(*group, "_part").agg(F.count("*").alias("_k"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_part", F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_before"))
-    ocond = [local[c].eqNullSafe(offsets[c]) for c in group] + [local["_part"] == offsets["_part"]]
-    numbered = local.join(F.broadcast(offsets), ocond, "inner").select(
-        local["*"], (offsets["_before"] + local["_local"]).cast("int").alias(name)).drop("_part", "_local")
-    return normal.unionByName(numbered)
+    rows = df.withColumn("_block", F.floor(F.col(ids[0]) / ID_BLOCK))
+    key = [*group, value, "_block"]
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last(), F.col("_block").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*(F.col(c).alias(f"_s{k}") for k, c in enumerate(key)), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(*(F.col(c).asc() for c in ids))))
+    joined = placed.join(before, [placed[c].eqNullSafe(before[f"_s{k}"]) for k, c in enumerate(key)])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_place")).cast("int").alias(name))

@@ -63,7 +63,7 @@ def response_id(run_id: int, pull_no: int, attempt: int) -> int:
 
 def backoff_wait(policy: FetchPolicy, failures: int) -> float:
     """Seconds to wait after the `failures`-th failed attempt."""
-    return min(policy.max_wait, max(policy.min_wait, policy.multiplier ** failures))
+    return min(policy.max_wait, max(policy.min_wait, policy.multiplier * 2 ** (failures - 1)))
 
 
 def _now() -> datetime:
@@ -106,10 +106,9 @@ def fetch_pulls(plan: DataFrame, fetch: Fetcher, policy: FetchPolicy = FetchPoli
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            # Each pull's rows go on at once, so bodies don't pile up.
             for pull in pdf.to_dict("records"):
-                out.extend(_attempt_rows(pull, fetch, policy, sleep))
-            yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame(_attempt_rows(pull, fetch, policy, sleep), columns=names)
 
     ordered = plan.select("run_id", "pull_no", "entity", *TAGS).repartition(policy.partitions)
     return ordered.mapInPandas(run, RESPONSES_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package expects: UTC day boundaries, adaptive
 # execution for partition coalescing and skewed joins.
@@ -38,3 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one job's outputs."""
     return os.path.join(checkpoint_dir(spark), "courtside", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: it is computed once, and its lineage is cut."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

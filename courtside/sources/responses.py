@@ -32,14 +32,11 @@ from courtside.schema import (
 PULL_KEY = ["run_id", "entity"] + TAGS
 
 _CORRUPT = "_corrupt_record"
-BODY_SCHEMA = T.StructType([
-    T.StructField("resultSets", T.ArrayType(T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("headers", T.ArrayType(T.StringType())),
-        T.StructField("rowSet", T.ArrayType(T.ArrayType(T.StringType()))),
-    ]))),
-    T.StructField(_CORRUPT, T.StringType()),
-])
+_SET = "struct<headers: array<string>, rowSet: array<array<string>>>"
+# A body is read as the only element of a list, so text behind its end breaks the list.
+BODY_SCHEMA = f"body array<struct<resultSets: array<{_SET}>>>, {_CORRUPT} string"
+# Valid JSON of another shape is read with ever more of it as plain text.
+_SHAPELESS = f"body array<string>, {_CORRUPT} string"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
 
 ENTITY_ID = {"players": "PLAYER_ID", "teams": "TEAM_ID"}
@@ -62,22 +59,32 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     true for an 'ok' response that parses with a first result set (loadable,
     or lacking only the id header).
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, _JSON_OPTIONS)
-    first = F.get(F.col("_parsed").getField("resultSets"), 0)
-    headers = first.getField("headers")
-    rows = first.getField("rowSet")
     body = F.col("body")
-    p = F.col("_parsed")
-    unparseable = p.getField(_CORRUPT).isNotNull() | (p.isNull() & (F.trim(body) != "null"))
+    listed = F.concat(F.lit('{"body":['), body, F.lit("]}"))
+    strict = F.from_json(listed, BODY_SCHEMA, _JSON_OPTIONS)
+    # Only a body that the strict reading rejects is read again: `one` is its text if it is JSON at all.
+    loose = F.when(F.col("_strict").getField(_CORRUPT).isNotNull() | F.col("_strict").isNull(), F.from_json(listed, _SHAPELESS, _JSON_OPTIONS))
+    one = F.when(F.col("_loose").getField(_CORRUPT).isNull() & (F.size(F.col("_loose.body")) == 1), F.get(F.col("_loose.body"), 0))
+    sets = F.from_json(F.from_json(one, "resultSets string", _JSON_OPTIONS)["resultSets"], "array<string>", _JSON_OPTIONS)
+    first_text = F.get(sets, 0)
+    plain = F.from_json(first_text, "headers string, rowSet string", _JSON_OPTIONS)
+    rescued = F.when(plain["headers"].startswith("[") & plain["rowSet"].startswith("["), F.from_json(first_text, _SET, _JSON_OPTIONS))
+    is_loose = F.col("_loose").isNotNull()
+    first = F.when(is_loose, rescued).otherwise(F.get(F.get(F.col("_strict.body"), 0).getField("resultSets"), 0))
+    unparseable = F.when(is_loose, F.col("_loose").getField(_CORRUPT).isNotNull() | (F.size(F.col("_loose.body")) != 1)).otherwise(F.size(F.col("_strict.body")) != 1)
+    headers, rows = F.col("_first.headers"), F.col("_first.rowSet")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != "ok"), F.lit("error"))
         .when(body.isNull() | (body == ""), F.lit("no_body"))
-        .when(unparseable, F.lit("unparseable"))
-        .when(first.isNull() | headers.isNull() | rows.isNull(), F.lit("no_result_set"))
+        .when(F.col("_unparseable"), F.lit("unparseable"))
+        .when(F.col("_first").isNull() | headers.isNull() | rows.isNull(), F.lit("no_result_set"))
         .when(~F.coalesce(F.array_contains(headers, _id_column(F.col("entity"))), F.lit(False)), F.lit("no_id"))
     )
-    # Parse once per row; the later projection reads the parsed struct.
-    return responses.select(*responses.columns, parsed.alias("_parsed")).select(
+    # Exploding a list of one keeps filters and later columns from repeating the parse.
+    once = lambda df, value, name: df.select("*", F.explode(F.array(value)).alias(name))
+    parsed = once(once(responses, F.when(F.col("status") == "ok", strict), "_strict"), F.when(F.col("status") == "ok", loose), "_loose")
+    parsed = once(parsed, F.struct(first.alias("first"), F.coalesce(unparseable, F.lit(False)).alias("bad")), "_found")
+    return parsed.withColumns({"_first": F.col("_found.first"), "_unparseable": F.col("_found.bad")}).select(
         *responses.columns,
         headers.alias("headers"),
         rows.alias("rows"),
@@ -102,7 +109,8 @@ def _typed_sql(value: str, dtype: T.DataType) -> str:
                 f"ELSE coalesce(try_cast({value} AS BIGINT), try_cast(try_cast({value} AS DOUBLE) AS BIGINT)) END")
     if isinstance(dtype, T.DoubleType):
         return f"nanvl(try_cast({value} AS DOUBLE), CAST(NULL AS DOUBLE))"
-    return f"CASE WHEN {nan_token} THEN CAST(NULL AS STRING) ELSE {value} END"
+    # The number NaN keeps quotes of its own; the text "NaN" is a text like any other.
+    return f"nullif({value}, '\"NaN\"')"
 
 
 def parse_rows(parsed: DataFrame, entity: str) -> DataFrame:

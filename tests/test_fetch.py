@@ -33,5 +33,5 @@ def test_fetch_retries_and_lands_every_attempt(spark):
 
 def test_backoff_and_ids():
     p = FetchPolicy()
-    assert [backoff_wait(p, k) for k in (1, 2, 3, 10)] == [1.5, 2.25, 3.375, 10.0]
+    assert [backoff_wait(p, k) for k in (1, 2, 3, 10)] == [1.5, 3.0, 6.0, 10.0]
     assert response_id(10005, 3, 2) != response_id(10005, 2, 3)

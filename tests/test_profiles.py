@@ -114,23 +114,20 @@ def test_store_checks(spark):
     assert cov[("teams", 1610612750)] == "Advanced"
 
 
-def test_skew_safe_positions_match_the_window(spark):
-    from courtside.operators.rosters import hot_rosters, ranked_rosters, top_scorer_first
-    from courtside.operators.windows import position_in_group
-    from courtside.schema import CONTEXT
-
-    rows = [player(PLAYER_ID=i, TEAM_ID=1612709987 if i % 3 else ALPHA, PTS=float(i % 7) if i % 5 else None)
-            for i in range(1, 120)]
-    rows += [player(league="10", PLAYER_ID=i, TEAM_ID=1612709987, PTS=float(i % 4)) for i in range(200, 260)]
-    df = _players(spark, rows)
-    prof = profiles.player_profiles(df)
-    hot = hot_rosters(df, hot_rows=45)
-    assert len(hot) == 2
-    split = ranked_rosters(prof, hot).select(*CONTEXT, "TEAM_ID", "PLAYER_ID", "position")
-    plain = position_in_group(prof, CONTEXT + ["TEAM_ID"], top_scorer_first()).select(
-        *CONTEXT, "TEAM_ID", "PLAYER_ID", "position")
-    assert split.count() == plain.count() == 179
-    assert split.exceptAll(plain).count() == 0
+def test_positions_of_a_large_group_match_a_plain_window(spark):
+    from pyspark.sql import functions as F
+
+    from courtside.operators.windows import position_by_value, position_in_group
+
+    # 300,000 players of one roster with many ties, null points, a null team and wide rows.
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 50 == 0, None).otherwise(7).alias("TEAM_ID"), (F.col("id") * 7919 % 1_000_003).alias("PLAYER_ID"),
+        F.when(F.col("id") % 11 > 0, F.round(F.col("id") * 31 % 4000 / 100.0, 1)).alias("PTS"),
+        *[F.concat(F.lit(f"{k}-"), "id").alias(f"c{k}") for k in range(12)])
+    sliced = position_by_value(rows, ["TEAM_ID"], "PTS", ["PLAYER_ID"])
+    plain = position_in_group(rows, ["TEAM_ID"], [F.col("PTS").desc_nulls_last(), F.col("PLAYER_ID").asc()])
+    assert sliced.count() == 300_000
+    assert sliced.exceptAll(plain.select(sliced.columns)).isEmpty()
 
 
 def test_team_lists_on_odd_rows(spark):
