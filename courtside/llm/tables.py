@@ -8,7 +8,9 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.session import new_run_dir
+from courtside.session import new_run_dir, settled
+
+__all__ = ["read", "settled", "shared_folder", "small"]
 
 #: Rows up to which a side of two or three narrow columns is broadcast.
 BROADCAST_ROWS = 500_000
@@ -18,13 +20,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def settled(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast if the counted rows prove it small, else leave the join to Spark."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
