@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,7 +22,7 @@ from courtside.llm import tables
 RANGES = 4_096
 
 #: Documents by length, as a first level of the corpus tree.
-FORM = F.when(F.length("text") >= 2_000, "long").otherwise("short")
+FORM = "if(length(text) >= 2000, 'long', 'short')"
 
 
 def split_budget(budget: float, children: Mapping[str, tuple[float, float]]) -> dict[str, float]:
@@ -74,10 +74,10 @@ def leaf_budgets(leaves: Mapping[tuple, float], weights: Mapping[tuple, float],
     return out
 
 
-def mix_sources(documents: DataFrame, levels: Sequence[str | Column], weights: Mapping[tuple, float] | None = None, budget: int | None = None, epochs: int = 4, seed: int = 1) -> DataFrame:
+def mix_sources(documents: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float] | None = None, budget: int | None = None, epochs: int = 4, seed: int = 1) -> DataFrame:
     """Choose texts so that tokens follow the weights: the rows with an `epoch`.
 
-    Tokens are words between white space. `budget` is the tokens wanted, by
+    Levels are columns or SQL expressions. Tokens are words between white space. `budget` is the tokens wanted, by
     default as many as there are. A text may be chosen in up to `epochs`
     epochs, once in each; a leaf's last text is taken if the budget reaches
     its first token. Rows without words are never chosen. Null level values
@@ -88,7 +88,7 @@ def mix_sources(documents: DataFrame, levels: Sequence[str | Column], weights: M
     spark = documents.sparkSession
     own = documents.drop("epoch")
     words = F.expr(r"size(filter(split(coalesce(cast(text as string), ''), '[\\x20\\x09-\\x0D]+'), w -> w != ''))").cast("long")
-    named = own.select("*", F.array(*((F.col(x) if isinstance(x, str) else x).cast("string") for x in levels)).alias("_leaf"), words.alias("_tokens"))
+    named = own.select("*", F.array(*(F.expr(x).cast("string") for x in levels)).alias("_leaf"), words.alias("_tokens"))
     named = named.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text")).where("_tokens > 0")
     spot = lambda epoch: F.xxhash64(F.lit(seed), epoch, "_order")
     part = lambda epoch: F.pmod(F.shiftrightunsigned(spot(epoch), 40), F.lit(RANGES))
