@@ -29,7 +29,7 @@ from courtside.llm.tokens import SPACED, chunks, inside_texts, mix, ngram_hashes
 #: Frequent shingles that get a place of their own in the global order; the rest follow by hash.
 RANKED = 200_000
 #: Distinct shingles that a task holds while it looks for frequent ones.
-HELD = 3_000_000
+HELD = 1_500_000
 #: Documents of one shingle that share a task at first.
 SALTED = 50_000
 #: Texts that are compared in one task step.
