@@ -88,24 +88,26 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: Mapping[tu
     spark = documents.sparkSession
     own = documents.drop("epoch")
     words = F.expr(r"size(filter(split(coalesce(cast(text as string), ''), '[\\x20\\x09-\\x0D]+'), w -> w != ''))").cast("long")
-    named = own.select("*", F.array(*(F.expr(x).cast("string") for x in levels)).alias("_leaf"), words.alias("_tokens"))
-    named = named.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text")).where("_tokens > 0")
+    named = own.select("*", F.array(*(F.expr(x).cast("string") for x in levels)).alias("_leaf")).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
+    named = named.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    # Words are counted once for all sums, and again only for the texts at a cut.
+    counted = tables.settled(named.select("_leaf", "_order", words.alias("_tokens")), "mixture-tokens")
     spot = lambda epoch: F.xxhash64(F.lit(seed), epoch, "_order")
     part = lambda epoch: F.pmod(F.shiftrightunsigned(spot(epoch), 40), F.lit(RANGES))
 
-    leaves = {tuple(r[0]): r[1] for r in named.groupBy("_leaf").agg(F.sum("_tokens")).collect()}
+    leaves = {tuple(r[0]): r[1] for r in counted.groupBy("_leaf").agg(F.sum("_tokens")).collect()}
     total = sum(leaves.values())
     wanted = leaf_budgets(leaves, weights or {}, total if budget is None else budget, epochs)
     plan = [(list(leaf), int(tokens // leaves[leaf]), float(tokens % leaves[leaf])) for leaf, tokens in wanted.items() if tokens > 0]
     plan = tables.small(spark.createDataFrame(plan, "_leaf array<string>, _full int, _rest double"), len(plan))
-    dealt = named.join(plan, "_leaf").withColumn("_range", part(F.col("_full")))
+    deal = lambda rows: rows.join(plan, "_leaf").withColumn("_range", part(F.col("_full")))
 
     # The range in which a leaf's last epoch ends, from sums by range; only that one is sorted.
-    sums = dealt.groupBy("_leaf", "_range").agg(F.sum("_tokens").alias("n"), F.first("_rest").alias("rest"))
+    sums = deal(counted).groupBy("_leaf", "_range").agg(F.sum("_tokens").alias("n"), F.first("_rest").alias("rest"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("_leaf").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     cuts = tables.settled(sums.withColumn("before", before).where("before < rest and before + n >= rest").select("_leaf", F.col("_range").alias("_cut"), "before"), "mixture-cuts")
-    placed = dealt.join(tables.small(cuts, cuts.count()), "_leaf", "left")
-    at_cut = placed.where("_range = _cut")
+    placed = deal(named).join(tables.small(cuts, cuts.count()), "_leaf", "left")
+    at_cut = placed.where("_range = _cut").withColumn("_tokens", words)
     upto = F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy(spot(F.col("_full")), "_order", "_row").rowsBetween(Window.unboundedPreceding, -1))
     last = at_cut.withColumn("_row", F.monotonically_increasing_id()).withColumn("_upto", F.coalesce(upto, F.lit(0)) + F.col("before"))
     chosen = [c for c in own.columns]
