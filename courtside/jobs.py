@@ -479,3 +479,7 @@ def recent_form(spark, data_dir):
 
 def strength_of_schedule(spark, data_dir):
     return games.strength_of_schedule(_games(spark, data_dir))
+
+
+def head_to_head_record(spark, data_dir):
+    return games.head_to_head_record(_t(spark, data_dir, "matchup_requests"), _games(spark, data_dir))

@@ -43,3 +43,31 @@ def strength_of_schedule(games: DataFrame) -> DataFrame:
     share = F.when(others > 0, (F.col("w") - (F.col("met") - F.col("beaten"))) / others)
     weight = F.when(others > 0, F.col("met"))
     return pairs.groupBy("SEASON", "TEAM_ID").agg(F.sum("met").alias("games"), (F.sum(share * weight) / F.sum(weight)).alias("opponents_win_share"))
+
+
+def head_to_head_record(requests: DataFrame, games: DataFrame) -> DataFrame:
+    """Record of all games between the two teams of each request, from team 1's side.
+
+    Repeated requests count once; those with a missing or zero team are left
+    out. Teams that never met, and a team against itself, have counts of 0 and
+    nulls in the other columns.
+    """
+    asked = requests.where("team1_id <> 0 and team2_id <> 0").dropDuplicates(["request_id"]).select("request_id", "team1_id", "team2_id", F.least("team1_id", "team2_id").alias("low"), F.greatest("team1_id", "team2_id").alias("high"))
+    # Each pair of teams is summed up once, from the side of the smaller id.
+    home_is_low = F.col("HOME_TEAM_ID") < F.col("AWAY_TEAM_ID")
+    gap = F.col("HOME_PTS") - F.col("AWAY_PTS")
+    met = (games.where("HOME_PTS <> AWAY_PTS and HOME_TEAM_ID <> AWAY_TEAM_ID").dropDuplicates(["GAME_ID"])
+           .select(F.least("HOME_TEAM_ID", "AWAY_TEAM_ID").alias("low"), F.greatest("HOME_TEAM_ID", "AWAY_TEAM_ID").alias("high"), "GAME_DATE", "GAME_ID",
+                   home_is_low.alias("low_home"), F.when(home_is_low, gap).otherwise(-gap).alias("gap"), F.when(gap > 0, F.col("HOME_TEAM_ID")).otherwise(F.col("AWAY_TEAM_ID")).alias("winner")))
+    records = met.groupBy("low", "high").agg(
+        F.count("*").alias("meetings"), F.count_if(F.expr("gap > 0")).alias("low_wins"), F.count_if(F.expr("gap > 0 and low_home")).alias("low_home_wins"),
+        F.count_if(F.expr("gap < 0 and not low_home")).alias("high_home_wins"), F.avg("gap").alias("gap"), F.max(F.struct("GAME_DATE", "GAME_ID", "winner")).alias("last"))
+    first = F.col("team1_id") == F.col("low")
+    high_wins = F.col("meetings") - F.col("low_wins")
+    number = lambda name, one, other: F.coalesce(F.when(first, one).otherwise(other), F.lit(0)).cast("long").alias(name)
+    low_wins, low_home, high_home = F.col("low_wins"), F.col("low_home_wins"), F.col("high_home_wins")
+    return asked.join(records, ["low", "high"], "left").select(
+        "request_id", F.coalesce("meetings", F.lit(0)).cast("long").alias("meetings"),
+        number("team1_wins", low_wins, high_wins), number("team2_wins", high_wins, low_wins),
+        number("team1_home_wins", low_home, high_home), number("team2_home_wins", high_home, low_home),
+        F.when(first, F.col("gap")).otherwise(-F.col("gap")).alias("margin"), F.col("last.GAME_DATE").alias("last_date"), F.col("last.winner").alias("last_winner_id"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from courtside.operators.games import home_away_splits, recent_form, strength_of_schedule
+from courtside.operators.games import head_to_head_record, home_away_splits, recent_form, strength_of_schedule
 from courtside.operators.players import compare_players
 from tests.builders import player
 from tests.test_profiles import _players
@@ -29,6 +29,16 @@ def test_splits_form_and_schedule(spark):
     assert {r.TEAM_ID: r.opponents_win_share for r in strength_of_schedule(_games(spark)).collect()}[1] == 0.5
 
 
+def test_head_to_head_from_both_sides(spark):
+    asked = [(1, 1, 3), (1, 1, 3), (2, 3, 1), (3, 1, 1), (4, 1, 9), (5, None, 1), (6, 0, 1)]
+    rows = head_to_head_record(spark.createDataFrame(asked, "request_id long, team1_id long, team2_id long"), _games(spark)).collect()
+    # Only game 3 between teams 1 and 3 was decided.
+    assert {r.request_id: tuple(r)[1:] for r in rows} == {
+        1: (1, 0, 1, 0, 1, -10.0, date(2024, 11, 3), 3), 2: (1, 1, 0, 1, 0, 10.0, date(2024, 11, 3), 3),
+        3: (0, 0, 0, 0, 0, None, None, None), 4: (0, 0, 0, 0, 0, None, None, None)}
+    assert len(rows) == 4
+
+
 def test_players_side_by_side(spark):
     rows = _players(spark, [player(PLAYER_ID=1, PTS=20.0, TOV=3.0, REB=None), player(PLAYER_ID=2, PTS=20.0, TOV=2.0, REB=5.0)])
     season = rows.first().SEASON
