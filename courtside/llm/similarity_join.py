@@ -34,6 +34,8 @@ HELD = 1_500_000
 SALTED = 50_000
 #: Texts that are compared in one task step.
 COMPARED = 2_000
+#: Numbers in a set's outline, which bounds what two sets can share.
+OUTLINE = 128
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +65,16 @@ def _classes(found: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, n
     return size, mix(sums[heads[1:]] - sums[heads[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
+def _outlines(found: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
+    """How many shingles of each set fall to each of a few remainders.
+
+    Two sets share at most the sum of the smaller numbers, so most pairs that
+    only meet by chance are told apart without their texts.
+    """
+    counts = np.bincount(text * OUTLINE + (found % np.uint64(OUTLINE)).astype(np.int64), minlength=n * OUTLINE)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * OUTLINE, OUTLINE, dtype=np.int32)), pa.array(counts.astype(np.int32)))
+
+
 def _first_of_each(size: np.ndarray, cls: np.ndarray) -> np.ndarray:
     full = np.flatnonzero(size)
     return full[np.unique(cls[full], return_index=True)[1]]
@@ -71,7 +83,7 @@ def _first_of_each(size: np.ndarray, cls: np.ndarray) -> np.ndarray:
 def _profiles(words: int) -> Callable:
     """A row for each text, and rows without a key for shingles that many of them have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "size", "cls"]
+        names = ["key", "size", "cls", "outline"]
         held, many, key = [], 0, None
 
         def frequent() -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +95,7 @@ def _profiles(words: int) -> Callable:
             found, text = _shingles(data, offsets, words)
             size, cls = _classes(found, text, rows.num_rows)
             key = rows.column("key").type
-            yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(size.astype(np.int64)), pa.array(cls)], names)
+            yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(size.astype(np.int64)), pa.array(cls), _outlines(found, text, rows.num_rows)], names)
             keep = np.zeros(rows.num_rows, bool)
             keep[_first_of_each(size, cls)] = True
             held.append(np.unique(found[keep[text]], return_counts=True))
@@ -95,7 +107,7 @@ def _profiles(words: int) -> Callable:
             keys, counts = frequent()
             for a in range(0, len(keys), 100_000):
                 k, c = keys[a : a + 100_000], counts[a : a + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(k), key), pa.array(c), pa.array(k.view(np.int64))], names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(k), key), pa.array(c), pa.array(k.view(np.int64)), pa.nulls(len(k), pa.list_(pa.int32()))], names)
 
     return run
 
@@ -141,16 +153,6 @@ def _postings(words: int, percent: int, order: _Order) -> Callable:
     return run
 
 
-def _class_texts(words: int) -> Callable:
-    def run(batches):
-        for rows, data, offsets in chunks(batches):
-            found, text = _shingles(data, offsets, words)
-            keep = pa.array(np.sort(_first_of_each(*(sc := _classes(found, text, rows.num_rows)))))
-            yield pa.RecordBatch.from_arrays([pa.array(sc[1]).take(keep), rows.column("text").take(keep)], ["cls", "text"])
-
-    return run
-
-
 def _walk_tree(sets: list[np.ndarray], probe: np.ndarray, percent: int) -> list[int]:
     """Which of the ordered sets reach the wanted share of the union with the probe.
 
@@ -217,15 +219,14 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     key = F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_key"))
     keyed = documents.select(key.alias("key"), F.col("text").cast("string").alias("text"))
-    texts = keyed.select("text")
-    found = tables.settled(keyed.mapInArrow(_profiles(words), f"key {keyed.schema['key'].dataType.simpleString()}, size long, cls long"), "shingle-profiles")
+    found = tables.settled(keyed.mapInArrow(_profiles(words), f"key {keyed.schema['key'].dataType.simpleString()}, size long, cls long, outline array<int>"), "shingle-profiles")
     ranked = found.where("key is null").groupBy("cls").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "cls").limit(RANKED).collect()
     order = _Order([r.cls for r in ranked], [r.n for r in ranked])
 
     same = Window.partitionBy("shingle", "salt")
     goal = lambda a, b: F.ceil(percent * (F.col(a) + F.col(b)) / F.lit(100 + percent) - 1e-9)
     reach = lambda x, y: (F.col(f"size{x}") - F.col(f"rarer{x}") >= goal(f"size{x}", f"size{y}")) & (F.col(f"size{y}") - F.col(f"rarer{y}") >= goal(f"size{x}", f"size{y}"))
-    met = texts.mapInArrow(_postings(words, percent, order), "shingle long, salt int, cls long, size int, rarer int")
+    met = keyed.select("text").mapInArrow(_postings(words, percent, order), "shingle long, salt int, cls long, size int, rarer int")
     # Copies from different tasks are merged here, where the rows of a shingle already share a partition.
     met = (met.withColumns({"hub": F.min(F.struct("rarer", "cls", "size")).over(same), "low": F.min("cls").over(same), "high": F.max("cls").over(same), "several": (F.count("*").over(same) > 2) | (F.col("salt") > 0)})
            .where("low <> high or salt > 0").select("shingle", "salt", "cls", "size", "rarer", "several", F.col("hub.cls").alias("hub"), F.col("hub.size").alias("size_h"), F.col("hub.rarer").alias("rarer_h")).distinct().drop("salt"))
@@ -233,11 +234,21 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (hub, cls) that are similar, found in prefix trees."""
+        needed = pairs.select(F.explode(F.array("hub", "cls")).alias("cls")).distinct()
+        sets = found.where("key is not null and size > 0").join(tables.small(needed, 2 * pairs.count()), "cls", "left_semi")
+        sets = tables.settled(sets.groupBy("cls").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("outline").alias("outline")), "compared-sets")
+        side = lambda c: sets.select(F.col("cls").alias(c), F.col("size").alias(f"size_{c}"), F.col("outline").alias(f"outline_{c}"))
+        shared = F.expr("aggregate(zip_with(outline_hub, outline_cls, (x, y) -> least(x, y)), 0L, (n, x) -> n + x)")
+        pairs = pairs.join(side("hub"), "hub").join(side("cls"), "cls").where(shared >= goal("size_hub", "size_cls")).select("hub", "cls")
+        pairs = tables.settled(pairs, "close-pairs")
+
         count = pairs.count()
         blocks = 1 + count // COMPARED
+        # One document stands for each class; rows that repeat it are merged.
         needed = pairs.select(F.explode(F.array("hub", "cls")).alias("cls")).distinct()
-        own = texts.mapInArrow(_class_texts(words), "cls long, text string").join(tables.small(needed, 2 * count), "cls", "left_semi")
-        own = tables.settled(own.groupBy("cls").agg(F.min("text").alias("text")), "compared-texts")
+        chosen = sets.join(needed, "cls", "left_semi").select("cls", F.col("key.doc_id").alias("id"), F.col("key.text_key").alias("text_key"))
+        own = keyed.join(tables.small(chosen, 2 * count), F.col("key.doc_id").eqNullSafe(F.col("id")) & (F.col("key.text_key") == F.col("text_key")))
+        own = own.groupBy("cls").agg(F.min("text").alias("text"))
         sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
         dealt = pairs.join(sizes, "hub").select("hub", "cls", F.pmod(F.xxhash64("cls"), 1 + F.floor(F.col("n") / COMPARED)).alias("block"))
         rows = dealt.union(dealt.select("hub", F.col("hub").alias("cls"), "block").distinct()).join(own, "cls")
