@@ -2,8 +2,9 @@
 
 Known shapes are regular expressions. Any other long token is put through a
 battery of randomness tests for the encoding it seems to have: chi-squared
-uniformity over the alphabet, runs above and below its middle, and serial
-correlation. A token counts as secret unless the tests reject randomness,
+uniformity over the alphabet, runs above and below its middle, serial
+correlation, and whether its letters are mostly those that are common in
+words, which tells long words from keys of letters. A token counts as secret unless the tests reject randomness,
 with the false-discovery rate held over the tokens of a text and more trust
 in longer ones. Everything runs as SQL expressions.
 """
@@ -21,14 +22,24 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-#: Tokens for the test battery: no letters alone, no digits alone.
+#: Tokens for the test battery; those without a letter are left out.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings by their characters, from narrow to wide: the alphabet in order of value.
 ENCODINGS = {
-    "^[0-9a-fA-F]+$": "0123456789abcdef",
-    "^[A-Z2-7=]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "^[0-9a-fA-F]+$": _DIGITS + "abcdef",
+    "^[A-Z]+$": _UPPER,
+    "^[a-z]+$": _LOWER,
+    "^[A-Z2-7=]+$": _UPPER + "234567",
+    "^[a-z2-7=]+$": _LOWER + "234567",
+    "^[A-Z0-9]+$": _DIGITS + _UPPER,
+    "^[a-z0-9]+$": _DIGITS + _LOWER,
+    "^[A-Za-z]+$": _UPPER + _LOWER,
+    "^[A-Za-z0-9]+$": _UPPER + _LOWER + _DIGITS,
+    "": _UPPER + _LOWER + _DIGITS + "+/",
 }
+#: Letters from common to rare in words of languages with Latin script.
+COMMON_LETTERS = "eaintrsoldcumhpgbfvkwzyjxq"
 #: Share of random tokens that may be taken for ordinary ones.
 FALSE_DISCOVERIES = 0.03
 
@@ -67,7 +78,8 @@ def _random_doubt(token: str) -> str:
     """Chance, at most 1, that a random token of this length and encoding would look as ordered."""
     patterns = list(ENCODINGS.items())
     alphabet = "case " + " ".join(f"when {token} rlike {_text(p)} then {_text(a)}" for p, a in patterns[:-1]) + f" else {_text(patterns[-1][1])} end"
-    clean = _let(alphabet, "abc", f"named_struct('k', length(abc), 'v', filter(transform(split(translate(if(length(abc) = 16, lower({token}), {token}), '-_=', '+/'), ''), c -> instr(abc, c) - 1), v -> v >= 0))")
+    clean = _let(alphabet, "abc", f"named_struct('k', length(abc), 'v', filter(transform(split(translate(if(length(abc) = 16, lower({token}), {token}), '-_=', '+/'), ''), c -> instr(abc, c) - 1), v -> v >= 0), "
+                 f"'w', if(length(abc) = 16, array(), filter(transform(split(lower({token}), ''), c -> instr('{COMMON_LETTERS}', c)), w -> w > 0)))")
     same = "aggregate(array_distinct(t.v), 0D, (a, c) -> a + pow(size(t.v) - size(array_remove(t.v, c)), 2))"
     fit = f"(pow(greatest(0D, {same} * t.k / size(t.v) - size(t.v)) / (t.k - 1), 1 / 3D) - 1 + 2 / (9D * (t.k - 1))) / sqrt(2 / (9D * (t.k - 1)))"
     turns = "aggregate(zip_with(slice(t.v, 1, size(t.v) - 1), slice(t.v, 2, size(t.v)), (a, b) -> if((2 * a < t.k) = (2 * b < t.k), 0, 1)), 0, (s, x) -> s + x)"
@@ -75,7 +87,10 @@ def _random_doubt(token: str) -> str:
     lagged = "aggregate(zip_with(slice(t.v, 1, size(t.v) - 1), slice(t.v, 2, size(t.v)), (a, b) -> (a - (t.k - 1) / 2D) * (b - (t.k - 1) / 2D)), 0D, (s, x) -> s + x)"
     serial = f"{lagged} / ((t.k * t.k - 1) / 12D) / sqrt(greatest(1, size(t.v) - 1))"
     uneven = _let(fit, "f", f"if(f > 0, {_two_sided('f')} / 2, 1D)")
-    return _let(clean, "t", f"if(size(t.v) < 16, 0D, least(1D, 3 * least({uneven}, {_two_sided(runs)}, {_two_sided(serial)})))")
+    # Places of random letters in the order of commonness have mean 13.5 and deviation 7.5.
+    common = "aggregate(t.w, 0D, (a, w) -> a + 13.5D - w) / 7.5D / sqrt(greatest(1, size(t.w)))"
+    wordlike = _let(common, "f", f"if(f > 0, {_two_sided('f')} / 2, 1D)")
+    return _let(clean, "t", f"if(size(t.v) < 16, 0D, least(1D, if(t.k = 16, 3, 4) * least({uneven}, {_two_sided(runs)}, {_two_sided(serial)}, {wordlike})))")
 
 
 def _random_tokens(kind: int) -> str:
@@ -85,7 +100,7 @@ def _random_tokens(kind: int) -> str:
     are ordinary. A token's doubt is weighed by its length against the mean,
     as tests of longer tokens say more.
     """
-    mixed = f"filter({_spans(kind, TOKEN)}, t -> t.value rlike '[0-9]' and t.value rlike '[A-Za-z]' and not exists(known, b -> b.start < t.end and t.start < b.end))"
+    mixed = f"filter({_spans(kind, TOKEN)}, t -> t.value rlike '[A-Za-z]' and not exists(known, b -> b.start < t.end and t.start < b.end))"
     tested = f"transform(tokens, t -> named_struct('doubt', {_random_doubt('t.value')} * mean / length(t.value), 't', t))"
     rejected = f"aggregate(transform(tests, (x, i) -> if(x.doubt <= {FALSE_DISCOVERIES} * (i + 1) / size(tests), i + 1, 0)), 0, (a, i) -> greatest(a, i))"
     passed = _let(rejected, "n", "transform(slice(tests, n + 1, size(tests)), x -> x.t)")

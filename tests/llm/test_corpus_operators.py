@@ -137,6 +137,19 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0] == "🙂 [secret]' end" and hidden[2] == "see [secret] here" and hidden[5] is None and hidden[7] == texts[7]
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    draw = random.Random(8)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    lower_case = upper.lower()
+    alphabets = [digits + "ABCDEF", upper, lower_case, upper + "234567", upper + digits, lower_case + digits, upper + lower_case, upper + lower_case + digits, upper + lower_case + digits + "+/"]
+    # Made-up keys, each alone in its text without a word that announces it.
+    texts = [(f"{a[:1]}{len(a)}-{n}", "see " + "".join(draw.choice(a) for _ in range(n)) + " here") for a in alphabets for n in (20, 32, 48, 64) for _ in range(100)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "kind string, text string")).groupBy("kind").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()
+    assert len(found) == 4 * len(alphabets) and min(r.share for r in found) >= 0.88, found
+    ordinary = ["internationalization", "counterrevolutionaries", "AbstractConfigurationProvider", "Donaudampfschifffahrtsgesellschaft", "docs/getting-started/installation"]
+    assert secrets.find_secrets(spark.createDataFrame([(x,) for x in ordinary], "text string")).where("size(secrets) > 0").select("text").collect() == []
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     draw = random.Random(1)
     words = ["".join(draw.choice("etaoinshr") for _ in range(draw.randint(2, 8))) for _ in range(300)]
