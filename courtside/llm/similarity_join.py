@@ -228,8 +228,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     reach = lambda x, y: (F.col(f"size{x}") - F.col(f"rarer{x}") >= goal(f"size{x}", f"size{y}")) & (F.col(f"size{y}") - F.col(f"rarer{y}") >= goal(f"size{x}", f"size{y}"))
     met = keyed.select("text").mapInArrow(_postings(words, percent, order), "shingle long, salt int, cls long, size int, rarer int")
     # Copies from different tasks are merged here, where the rows of a shingle already share a partition.
-    met = (met.withColumns({"hub": F.min(F.struct("rarer", "cls", "size")).over(same), "low": F.min("cls").over(same), "high": F.max("cls").over(same), "several": (F.count("*").over(same) > 2) | (F.col("salt") > 0)})
-           .where("low <> high or salt > 0").select("shingle", "salt", "cls", "size", "rarer", "several", F.col("hub.cls").alias("hub"), F.col("hub.size").alias("size_h"), F.col("hub.rarer").alias("rarer_h")).distinct().drop("salt"))
+    met = (met.withColumns({"hub": F.min(F.struct("rarer", "cls", "size")).over(same), "low": F.min("cls").over(same), "high": F.max("cls").over(same), "salted": F.col("salt") > 0, "several": (F.count("*").over(same) > 2) | (F.col("salt") > 0)})
+           .where("low <> high or salt > 0").select("shingle", "salt", "cls", "size", "rarer", "salted", "several", F.col("hub.cls").alias("hub"), F.col("hub.size").alias("size_h"), F.col("hub.rarer").alias("rarer_h")).distinct().drop("salt"))
     met = tables.settled(met, "shared-shingles")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -259,10 +259,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     first_links = tables.settled(links(tried), "similar-pairs")
     roots = components(first_links)
 
-    # What is still apart, at shingles that more than a pair of classes share.
-    placed = met.where("several").select("shingle", "cls", "size", "rarer").join(roots.withColumnRenamed("node", "cls"), "cls", "left").withColumn("root", F.coalesce("root", "cls"))
+    # What is still apart, at shingles that more than a pair of classes share, or a pair that was dealt to different tasks.
+    placed = met.where("several").select("shingle", "cls", "size", "rarer", "salted").join(roots.withColumnRenamed("node", "cls"), "cls", "left").withColumn("root", F.coalesce("root", "cls"))
     placed = tables.settled(placed, "placed-shingles")
-    apart = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low <> high and n > 2").select("shingle")
+    apart = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.max("salted").alias("salted")).where("low <> high and (n > 2 or salted)").select("shingle")
     apart = tables.settled(apart, "apart-shingles")
     placed = placed.join(tables.small(apart, apart.count()), "shingle", "left_semi")
     side = lambda x: placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("cls", "size", "rarer", "root")))

@@ -67,6 +67,14 @@ def test_similar_documents_find_every_group(documents, rows):
     assert found == {k: (len(sets[k]), find(k)) for k in sets}
 
 
+def test_pairs_dealt_to_different_tasks_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "SALTED", 1)
+    texts = [" ".join(f"w{k}x{i}" for i in range(60)) + end for k in range(20) for end in ("", " more")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in similarity_join.similar_documents(df).collect()}
+    assert found == {k: k - k % 2 for k in range(40)}
+
+
 def test_one_document_of_each_group_stays(odd):
     groups = similarity_join.similar_documents(odd)
     assert groups.count() == odd.count()
