@@ -2,8 +2,9 @@
 
 Markup is stripped so that every block of a page is one line. Where the text
 of a few lines together surges, the article starts; where it dives to nothing,
-it ends. Blocks that markup names as something else, as menus, adverts or
-comments, weigh nothing, and neither do lines of links outside an article.
+it ends. Lines of links outside an article weigh nothing. Parts that markup
+names as something else, such as menus, adverts or comments, are left out,
+unless they hold the article.
 """
 
 from __future__ import annotations
@@ -28,60 +29,111 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = set("head nav header footer aside form button menu dialog".split())
 _MAIN = {"article", "main"}
-#: Words in class, id or role that name a part which is not the article.
+#: Class, id or role of a part which is not the article: words anywhere in a name, and words of layout that are all of it.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
-    r"footer|header|masthead|comments?|respond|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|pager)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|breadcrumbs?|"
+    r"comments?|respond|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|pagination|pager)(?:$|[\s_-])|"
+    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right)[_-])?(?:nav|navbar|navigation|menu|sidebar|footer|header|masthead|search|widget|toolbar)(?:$|\s)", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 
-def _lines(html: str) -> tuple[list[tuple[str, bool, bool]], bool]:
-    """Text of each block, whether it is in an article and whether it is mostly links; and whether there is an article."""
-    out, parts, linked, total = [], [], 0, 0
-    skipped, depth, main, link, found = "", 0, 0, 0, False
+class _Parts:
+    """The parts of a page that may not belong to the article; part 0 is the page."""
+
+    def __init__(self):
+        self.outer, self.sizes, self.wraps = [0], [0], [False]
+        self.open: list[list] = []  # name, elements of that name still open, number
+        self.articles: list[list[int]] = []  # text in each article tag by itself, part that it lies in
+
+    @property
+    def now(self) -> int:
+        return self.open[-1][2] if self.open else 0
+
+    def start(self, name: str, wraps: bool) -> None:
+        self.outer.append(self.now)
+        self.sizes.append(0)
+        self.wraps.append(wraps)
+        self.open.append([name, 1, len(self.outer) - 1])
+
+    def step(self, name: str, close: bool) -> None:
+        """An element inside the open parts starts or ends, maybe a part itself."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] == name:
+                self.open[k][1] += -1 if close else 1
+                if not self.open[k][1]:
+                    del self.open[k:]
+                return
+
+    def left_out(self) -> list[bool]:
+        """Which parts go: all but those around the longest article or most of the text."""
+        sizes = list(self.sizes)
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.outer[k]] += sizes[k]
+        size, at = max(self.articles, default=[0, 0], key=lambda x: x[0])
+        around = set()
+        while size and at:
+            around.add(at)
+            at = self.outer[at]
+        out = [False]
+        for k in range(1, len(sizes)):
+            holds = k in around or (2 * sizes[k] > sizes[0] and sizes[k] > max(SURGE, 2 * size))
+            out.append(out[self.outer[k]] or not (self.wraps[k] and holds))
+        return out
+
+
+def _lines(html: str) -> list[tuple[str, bool, bool]]:
+    """Text of each block, whether it is in an article, and whether it is mostly links."""
+    blocks, pieces, parts, link = [], [], _Parts(), False
+    marked: list[int] = []  # open article tags
 
     def end() -> None:
-        nonlocal linked, total
-        if parts and (text := " ".join(unescape("".join(parts)).split())):
-            out.append((text, main > 0, 2 * linked > total))
-        parts.clear()
-        linked = total = 0
+        if pieces:
+            blocks.append((list(pieces), bool(marked)))
+            pieces.clear()
 
     for m in _MARKUP.finditer(html):
         if text := m["text"]:
-            if not skipped:
-                parts.append(text)
-                total += len(text)
-                linked += len(text) * (link > 0)
+            pieces.append((text, link, parts.now))
+            size = len(text.strip())
+            parts.sizes[parts.now] += size
+            if marked:
+                parts.articles[marked[-1]][0] += size
             continue
         if not (name := m["name"]):
             continue
         name, close = name.lower(), bool(m["close"])
-        if skipped:
-            if name == skipped:
-                depth += -1 if close else 1
-                skipped = skipped if depth else ""
-            continue
         if name == "br":
-            parts.append("\n")
+            pieces.append(("\n", False, parts.now))
         elif name == "a":
-            link = 0 if close else 1
+            link = not close
         if name not in _INLINE:
             end()
         if name in _VOID:
             continue
         if name in _MAIN:
-            main = max(0, main + (-1 if close else 1))
-            found = True
+            if not close:
+                marked.append(len(parts.articles))
+                parts.articles.append([0, parts.now])
+            elif marked:
+                marked.pop()
         elif not close and name not in ("html", "body") and (name in _ASIDE or any(_ASIDE_NAMES.search("".join(x)) for x in _NAMED.findall(m["rest"]))):
-            skipped, depth = name, 1
+            parts.start(name, name == "form" or name not in _ASIDE)
+        else:
+            parts.step(name, close)
     end()
-    return out, found
+
+    out, gone = [], parts.left_out()
+    for block, inside in blocks:
+        kept = [(text, link) for text, link, part in block if not gone[part]]
+        if text := " ".join(unescape("".join(x for x, _ in kept)).split()):
+            out.append((text, inside, 2 * sum(len(x) for x, link in kept if link) > sum(len(x) for x, _ in kept)))
+    return out
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line for each block; empty if there is none."""
-    lines, marked = _lines(html)
+    lines = _lines(html)
+    marked = any(inside for _, inside, _ in lines)
     weights = [len(text) if inside or not (marked or links) else 0 for text, inside, links in lines]
     goal = 1 if marked else SURGE
     if not marked and sum(weights) < SURGE:

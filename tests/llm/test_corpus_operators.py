@@ -221,6 +221,20 @@ PAGES = {
 }
 
 
+BODY = [f"Sentence number {k} of a body that is long enough to matter." for k in range(8)]
+PARAGRAPHS = "".join(f"<p>{x}</p>" for x in BODY)
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><article>{PARAGRAPHS}</article><div class=sidebar>Side</div></div>",
+    f"<div class='has-sidebar'><div>{PARAGRAPHS}</div></div>",
+    f"<div class='promo-layout'><main>{PARAGRAPHS}</main></div><div class='box related'><p>{BODY[0]}</p></div>",
+    f"<form id=page>{PARAGRAPHS}</form>",
+])
+def test_wrappers_of_the_article_stay(page):
+    assert html_text.main_text(page) == "\n".join(BODY)
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(k, "u", html, 7) for k, html in enumerate(PAGES)], "page_id long, url string, html string, text long")
     found = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(pages).collect()}
