@@ -2,9 +2,9 @@
 
 Markup is stripped so that every block of a page is one line. Where the text
 of a few lines together surges, the article starts; where it dives to nothing,
-it ends. Lines of links outside an article weigh nothing. Parts that markup
-names as something else, such as menus, adverts or comments, are left out,
-unless they hold the article.
+it ends, and all between the two is kept. Article tags only weigh lines, as
+many pages mark teasers with them. Parts that markup names as something else,
+such as menus, adverts or comments, are left out, unless they hold the article.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from courtside.llm import tables
 from courtside.llm.tokens import chunks
 
-#: Lines whose text is summed, and the sum at which text surges on pages that mark no article.
+#: Lines whose text is summed, and the sum at which text surges.
 WINDOW, SURGE = 3, 80
+#: Weight of text in article tags that hold most of a page's text, and of the text beside them.
+MARKED, BESIDE = 8, 0.25
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|select|svg|math|iframe|object|title)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S | re.X)
@@ -130,20 +133,36 @@ def _lines(html: str) -> list[tuple[str, bool, bool]]:
     return out
 
 
+def _stretches(sizes: list[int], weights: list[float], goal: float) -> list[tuple[int, int]]:
+    """Lines from each surge to its dive; a list of links between two longer stretches joins them."""
+    sums = [sum(weights[k : k + WINDOW]) for k in range(len(weights))]
+    out, start = [], None
+    for k, total in enumerate([*sums, 0]):
+        if start is None and total >= goal and k < len(weights) and weights[k]:
+            start = k
+        elif start is not None and not total:
+            if out and sum(sizes[out[-1][1] : start]) < min(sum(sizes[slice(*out[-1])]), sum(sizes[start:k])):
+                start = out.pop()[0]
+            out.append((start, k))
+            start = None
+    return out
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line for each block; empty if there is none."""
     lines = _lines(html)
-    marked = any(inside for _, inside, _ in lines)
-    weights = [len(text) if inside or not (marked or links) else 0 for text, inside, links in lines]
-    goal = 1 if marked else SURGE
-    if not marked and sum(weights) < SURGE:
-        goal = 1  # a page of a few words has no surge to find
-    sums = [sum(weights[k : k + WINDOW]) for k in range(len(weights))]
-    kept, inside = [], False
-    for k, (text, _, _) in enumerate(lines):
-        inside = sums[k] > 0 if inside else sums[k] >= goal and weights[k] > 0
-        if inside and weights[k]:
-            kept.append(text)
+    within = sum(len(text) for text, inside, _ in lines if inside)
+    beside = sum(len(text) for text, inside, links in lines if not (inside or links))
+    few = within + beside < SURGE  # words, which have no surge to find
+    trusted = within > (0 if few else beside)
+    kept = []
+    for inside, run in groupby(lines, key=lambda x: x[1]):
+        run = list(run)
+        factor = (MARKED if inside else BESIDE) if trusted else 1
+        weights = [len(text) * factor if not links or (inside and trusted) else 0 for text, _, links in run]
+        goal = 1 if few and inside >= trusted else SURGE
+        for start, end in _stretches([len(text) for text, _, _ in run], weights, goal):
+            kept += [text for text, _, _ in run[start:end]]
     return "\n".join(kept)
 
 

@@ -235,6 +235,20 @@ def test_wrappers_of_the_article_stay(page):
     assert html_text.main_text(page) == "\n".join(BODY)
 
 
+def test_article_tags_of_teasers_do_not_hide_the_body():
+    teasers = "".join(f"<article><h3><a href=x>Teaser {k}</a></h3><p>Blurb {k}</p></article>" for k in range(4))
+    assert html_text.main_text(f"{teasers}<div>{PARAGRAPHS}</div>{teasers}") == "\n".join(BODY)
+    beside = "<div>All rights reserved by the makers of this page, and by nobody else at all.</div>"
+    assert html_text.main_text(f"<article>{PARAGRAPHS}</article>{beside}") == "\n".join(BODY)
+    assert html_text.main_text("<article><p>Hi</p></article><div>(c) us</div>") == "Hi"
+
+
+def test_links_within_the_body_stay():
+    links = "".join(f"<li><a href=x>Link {k}</a></li>" for k in range(5))
+    found = html_text.main_text(f"<div>{PARAGRAPHS}<p><a href=x>A paragraph of a link</a></p>{PARAGRAPHS}<ul>{links}</ul>{PARAGRAPHS}</div><ul>{links}</ul>")
+    assert found.split("\n") == [*BODY, "A paragraph of a link", *BODY, *(f"Link {k}" for k in range(5)), *BODY]
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(k, "u", html, 7) for k, html in enumerate(PAGES)], "page_id long, url string, html string, text long")
     found = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(pages).collect()}
