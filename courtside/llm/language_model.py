@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney word model of a corpus.
 
-Spark counts words and word pairs. The counts are stored as sorted arrays in
+Spark counts runs of up to `order` words. They are stored as sorted arrays in
 the shared folder, which scoring tasks memory-map, so a task holds only the
 pages that its lookups touch. A word's number is its rank among the sorted
-word hashes; a pair is one 64-bit key made of two numbers.
+word hashes. A longer run is one 64-bit key made of the number of the run
+without its last word and that word's number; its own number is its rank among
+such keys, so the runs that continue another one lie side by side.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ from courtside.llm.tokens import SPACED, chunks, text_of, word_hashes
 END = np.uint64(0x9D5C0FB3A7E61A4D)
 #: Keys that a task gathers before it hands them on.
 GATHERED = 3_000_000
-#: Text bytes for each stored word and pair segment.
+#: Text bytes for each stored segment.
 SEGMENT_BYTES = 48 << 20
+#: Number of a run of two or more end marks, which a text's first word follows.
+START = (1 << 32) - 1
+#: Runs between two stored sums.
+STEP = 16
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,18 +141,90 @@ class _Segments:
         return rank, *out
 
 
+class _Runs(_Segments):
+    """Runs of one length by key, with their values once those are stored."""
+
+    def __init__(self, folder: str, length: int, segments: list[tuple[int, int]], valued: bool = False):
+        super().__init__(folder, (f"run{length}",), segments)
+        if valued:
+            self.few, self.many_at, self.many, self.sums = ([np.load(os.path.join(folder, f"{name}{length}-{k}.npy"), mmap_mode="r") for k, _ in segments] for name in ("few", "manyat", "many", "sums"))
+            self.before = np.cumsum([np.zeros(3, np.int64), *(x[-1] for x in self.sums)], 0)
+
+    def _each(self, ranks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each segment that holds some of the ranks: which of them, and their places in it."""
+        segment = np.searchsorted(self.starts, ranks, "right") - 1
+        for k in np.unique(segment):
+            at = np.flatnonzero(segment == k)
+            yield k, at, ranks[at] - self.starts[k]
+
+    def keys(self, ranks: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(ranks), np.uint64)
+        for k, at, place in self._each(ranks):
+            out[at] = self.arrays[k][0][place]
+        return out
+
+    def values(self, ranks: np.ndarray) -> np.ndarray:
+        """Value of each rank; that of -1 is 0."""
+        out = np.zeros(len(ranks), np.int64)
+        known = np.flatnonzero(ranks >= 0)
+        for k, at, place in self._each(ranks[known]):
+            found = self.few[k][place].astype(np.int64)
+            large = np.flatnonzero(found == 255)
+            found[large] = self.many[k][np.searchsorted(self.many_at[k], place[large])]
+            out[known[at]] = found
+        return out
+
+    def _upto(self, keys: np.ndarray) -> np.ndarray:
+        """For sorted keys: how many runs come before each, their values' sum, and how many of the values are 1 and 2."""
+        cuts = np.append(np.searchsorted(keys, self.lows), len(keys))
+        out = np.zeros((len(keys), 4), np.int64)
+        for k, arrays in enumerate(self.arrays):
+            part = slice(cuts[k], cuts[k + 1])
+            place = np.searchsorted(arrays[0], keys[part])
+            block = place // STEP
+            out[part, 0], out[part, 1:] = place + self.starts[k], self.before[k] + self.sums[k][block]
+            # What lies between the last stored sum and the place.
+            ends = np.cumsum(place - block * STEP)
+            heads = np.append(0, ends)[:-1]
+            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(block * STEP - heads, place - block * STEP)
+            few = self.few[k][places]
+            values = few.astype(np.int64)
+            large = np.flatnonzero(few == 255)
+            values[large] = self.many[k][np.searchsorted(self.many_at[k], places[large])]
+            for c, x in enumerate((values, few == 1, few == 2), 1):
+                upto = np.append(0, np.cumsum(x, dtype=np.int64))
+                out[part, c] += upto[ends] - upto[heads]
+        return out
+
+    def continued(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted numbers of shorter runs: the sum of values of the runs that continue each, and how many have 1, 2 and more."""
+        low = numbers.astype(np.uint64) << np.uint64(32)
+        found = self._upto(low | np.uint64(0xFFFFFFFF)) - self._upto(low)
+        return found[:, 1], np.stack([found[:, 2], found[:, 3], found[:, 0] - found[:, 2] - found[:, 3]], 1)
+
+
+def _save_values(folder: str, length: int, segment: int, values: np.ndarray) -> list[int]:
+    """Store the values of a segment's runs; returns how many are 1, 2, 3, 4, and 3 or more."""
+    _save(folder, f"few{length}-{segment}", np.minimum(values, 255).astype(np.uint8))
+    many = np.flatnonzero(values >= 255)
+    _save(folder, f"manyat{length}-{segment}", many)
+    _save(folder, f"many{length}-{segment}", values[many])
+    heads = np.arange(0, len(values), STEP)
+    steps = np.stack([np.add.reduceat(x, heads, dtype=np.int64) for x in (values, values == 1, values == 2)], 1)
+    sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(steps, 0)])
+    _save(folder, f"sums{length}-{segment}", sums)
+    return [*_seen(values), int((values >= 3).sum())]
+
+
 @dataclass
 class WordModel:
-    """Where a model's arrays lie, and its totals."""
+    """Where a model's arrays lie, and its totals; segments and discounts are by length of the runs, from one word on."""
 
     folder: str
-    words: list[tuple[int, int]]
-    pairs: list[tuple[int, int]]
+    segments: list[list[tuple[int, int]]]
     tokens: int
     distinct: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    pair_total: int
+    discounts: list[tuple[float, float, float]]
     word_classes: tuple[int, int, int]
 
 
@@ -168,20 +246,47 @@ def _word_ids(model_words: _Segments, sequence: np.ndarray) -> np.ndarray:
     return model_words.find(distinct)[0][back]
 
 
-def _pair_keys(ids: np.ndarray, firsts: np.ndarray, end: int) -> np.ndarray:
-    """Key of each word with the one before it; a text's first word follows the end mark."""
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[firsts[:-1]] = end
+def _before(numbers: np.ndarray, firsts: np.ndarray, start: int) -> np.ndarray:
+    """The number one position earlier; a text's first word has `start` before it."""
+    before = np.empty_like(numbers)
+    before[1:] = numbers[:-1]
+    before[firsts[:-1]] = start
+    return before
+
+
+def _keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
 
 
-def train(documents: DataFrame) -> WordModel:
+def _ranks(runs: _Segments, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Numbers of the runs made of `before` and a word, or -1."""
+    out = np.full(len(ids), -1, np.int64)
+    known = np.flatnonzero((before >= 0) & (ids >= 0))
+    out[known] = _word_ids(runs, _keys(before[known], ids[known]))
+    return out
+
+
+def _without_first(runs: list[_Runs], end: int, length: int, numbers: np.ndarray) -> np.ndarray:
+    """Numbers of runs of `length` words without their first word; runs[k] has those of k + 2 words."""
+    out = np.full(len(numbers), end if length == 2 else START, np.int64)
+    inner = np.flatnonzero(numbers != START)
+    keys = runs[length - 2].keys(numbers[inner])
+    last = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    if length > 2:
+        last = _ranks(runs[length - 3], _without_first(runs, end, length - 1, (keys >> np.uint64(32)).astype(np.int64)), last)
+    out[inner] = last
+    return out
+
+
+def train(documents: DataFrame, order: int = 3) -> WordModel:
     """Count the texts of `documents` and store the model in the shared folder.
 
-    Null texts count as empty, which are one end mark each. Without documents
-    every word is unknown. Holds up to 2**32 distinct words.
+    A word's chance depends on the order - 1 words before it. Null texts count
+    as empty, which are one end mark each. Without documents every word is
+    unknown. Holds fewer than 2**32 distinct runs of each length below `order`.
     """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = documents.sparkSession
     texts = documents.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -191,7 +296,7 @@ def train(documents: DataFrame) -> WordModel:
     def save_words(table: pa.Table) -> pa.Table:
         keys, counts = _merge([_unpack(x.as_py()) for x in table["payload"]])
         k = table["segment"][0].as_py()
-        _save(folder, f"word-{k}", keys)
+        _save(folder, f"run1-{k}", keys)
         _save(folder, f"count-{k}", counts)
         return pa.table({"segment": [k], "size": [len(keys)], "total": [int(counts.sum())]})
 
@@ -199,92 +304,104 @@ def train(documents: DataFrame) -> WordModel:
     saved = sorted(parts.groupBy("segment").applyInArrow(save_words, "segment long, size long, total long").collect())
     words = [(r.segment, r["size"]) for r in saved]
     distinct, tokens = sum(r["size"] for r in saved), sum(r.total for r in saved)
-    if distinct >= 1 << 32:
-        raise ValueError("the corpus has more than 2**32 distinct words")
     if not distinct:
-        return WordModel(folder, [], [], 0, 0, (0.5,) * 3, (0.5,) * 3, 0, (0, 0, 0))
+        return WordModel(folder, [], 0, 0, [], (0, 0, 0))
 
-    def bounds() -> np.ndarray:
-        # Cuts pairs evenly by the words' counts, and those of one frequent first word by their second word.
+    def cuts(length: int, shorter: list[tuple[int, int]], often: list[tuple[int, int]]) -> np.ndarray:
+        """Keys that cut the runs of a length evenly, those that continue one frequent run by their last word."""
         counts = np.concatenate([np.load(os.path.join(folder, f"count-{k}.npy"), mmap_mode="r") for k, _ in words])
         upto = np.cumsum(counts)
-        goals = np.arange(1, n) * (tokens / n)
-        first = np.minimum(np.searchsorted(upto, goals, "right"), distinct - 1)
-        share = 1 - (upto[first] - goals) / counts[first]
-        return (first.astype(np.uint64) << np.uint64(32)) | np.minimum(np.searchsorted(upto, share * tokens), distinct - 1).astype(np.uint64)
-
-    def count_pairs(batches):
-        known = _Segments(folder, ("word",), words)
-        end = int(known.find(np.array([END]))[0][0])
-
-        def keys_of(data, offsets):
-            sequence, firsts = _sequences(data, offsets)
-            return _pair_keys(_word_ids(known, sequence), firsts, end)
-
-        yield from _counted(0, bounds(), keys_of)(batches)
-
-    word_bounds = np.array([distinct * k // n for k in range(1, n)], np.uint64)
-
-    def save_pairs(table: pa.Table) -> pa.Table:
-        """Store a segment; hand on, for each word, the pairs it begins by count and those it ends."""
-        keys, counts = _merge([_unpack(x.as_py()) for x in table["payload"]])
-        k = table["segment"][0].as_py()
-        _save(folder, f"pair-{k}", keys)
-        _save(folder, f"few-{k}", np.minimum(counts, 255).astype(np.uint8))
-        many = counts >= 255
-        _save(folder, f"manykey-{k}", keys[many])
-        _save(folder, f"many-{k}", counts[many])
-        first, heads = np.unique(keys >> np.uint64(32), return_index=True)
-        begun = [np.add.reduceat((counts == c) if c < 3 else (counts >= 3), heads, dtype=np.int64) for c in (1, 2, 3)]
-        second, ended = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        stats = np.array([k, len(keys), *_seen(counts)], np.uint64)
-        out = [*_parts(1, (first, *begun), word_bounds), *_parts(2, (second, ended), word_bounds)]
-        out.append(pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([3], pa.int32()), pa.array([_pack((stats,))], pa.binary())], ["segment", "kind", "payload"]))
-        return pa.Table.from_batches(out)
-
-    sides = tables.settled(texts.mapInArrow(count_pairs, _PART).groupBy("segment").applyInArrow(save_pairs, _PART), "word-model-sides")
-    stats = [list(map(int, _unpack(bytes(r.payload))[0])) for r in sides.where("kind = 3").collect()]
-    pairs = sorted((x[0], x[1]) for x in stats)
-
-    def save_sides(table: pa.Table) -> pa.Table:
-        k = table["segment"][0].as_py()
-        low, high = distinct * k // n, distinct * (k + 1) // n
-        kinds, blobs = table["kind"].to_pylist(), table["payload"]
-        begun, ended = np.zeros((high - low, 3), np.uint32), np.zeros(high - low, np.uint32)
-        for kind, blob in zip(kinds, blobs, strict=True):
-            ids, *values = _unpack(blob.as_py())
-            at = ids.astype(np.int64) - low
-            if kind == 1:
-                begun[at] += np.stack(values, 1).astype(np.uint32)
-            else:
-                ended[at] += values[0].astype(np.uint32)
-        _save(folder, f"begun-{k}", begun)
-        _save(folder, f"ended-{k}", ended)
-        return pa.table({"seen": [[*_seen(ended), int((ended >= 3).sum())]]})
-
-    seen = [sum(x) for x in zip(*(r.seen for r in sides.where("kind < 3").groupBy("segment").applyInArrow(save_sides, "seen array<long>").collect()), strict=True)]
-    return WordModel(folder, words, pairs, tokens, distinct, _discounts([sum(x[c] for x in stats) for c in (2, 3, 4, 5)]), _discounts(seen[:4]), sum(x[1] for x in pairs), (seen[0], seen[1], seen[4]))
-
-
-class _Sides:
-    """The per-word arrays that were stored in equal ranges of word numbers."""
-
-    def __init__(self, folder: str, distinct: int):
-        names = [x for x in os.listdir(folder) if x.startswith("ended-")]
-        self.n = 1 + max((int(x[6:-4]) for x in names), default=0)
-        ks = range(self.n)
-        self.lows = np.array([distinct * k // self.n for k in ks])
-        self.begun, self.ended = ([np.load(os.path.join(folder, f"{name}-{k}.npy"), mmap_mode="r") for k in ks] for name in ("begun", "ended"))
-
-    def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted word numbers: pairs begun with count 1, 2 and more, and pairs ended."""
-        begun, ended = np.zeros((len(ids), 3)), np.zeros(len(ids))
-        cuts = np.append(np.searchsorted(ids, self.lows), len(ids))
-        for k in range(self.n):
-            part = slice(cuts[k], cuts[k + 1])
-            begun[part] = self.begun[k][ids[part] - self.lows[k]]
-            ended[part] = self.ended[k][ids[part] - self.lows[k]]
-        return begun, ended
+        if length == 2:
+            goals = np.arange(1, n) * (tokens / n)
+            first = np.minimum(np.searchsorted(upto, goals, "right"), distinct - 1)
+            share = 1 - (upto[first] - goals) / counts[first]
+            return _keys(first, np.minimum(np.searchsorted(upto, share * tokens), distinct - 1))
+        texts_seen = int(_Segments(folder, ("run1", "count"), words).find(np.array([END]), 1)[1][0])
+        found = [_keys(np.cumsum([size for _, size in shorter])[:-1], np.zeros(len(shorter) - 1, np.int64))]
+        for number, count in [*often, (START, texts_seen)]:
+            parts = 1 + count * n // tokens
+            last = np.searchsorted(upto, np.arange(parts) * (tokens / parts))
+            found.append(_keys(np.full(parts, number), last)[int(parts == 1) :])
+        return np.unique(np.concatenate(found))
+
+    def count_runs(length: int, segments: list, often: list) -> Callable:
+        def run(batches):
+            known = [_Segments(folder, (f"run{k}",), x) for k, x in enumerate(segments, 1)]
+            end = int(known[0].find(np.array([END]))[0][0])
+
+            def keys_of(data, offsets):
+                sequence, firsts = _sequences(data, offsets)
+                ids = _word_ids(known[0], sequence)
+                before = _before(ids, firsts, end)
+                for shorter in known[1:]:
+                    before = _before(_ranks(shorter, before, ids), firsts, START)
+                return _keys(before, ids)
+
+            yield from _counted(0, cuts(length, segments[-1], often), keys_of)(batches)
+
+        return run
+
+    def save_runs(length: int) -> Callable:
+        def run(table: pa.Table) -> pa.Table:
+            keys, counts = _merge([_unpack(x.as_py()) for x in table["payload"]])
+            k = table["segment"][0].as_py()
+            _save(folder, f"run{length}-{k}", keys)
+            seen = _save_values(folder, length, k, counts) if length == order else []
+            often = np.flatnonzero(counts > tokens // (2 * n)) if length < order else []
+            return pa.table({"segment": [k], "size": [len(keys)], "seen": pa.array([seen], pa.list_(pa.int64())),
+                             "places": pa.array([list(map(int, often))], pa.list_(pa.int64())), "counts": pa.array([[int(counts[x]) for x in often]], pa.list_(pa.int64()))})
+
+        return run
+
+    def beginnings(length: int, segments: list) -> Callable:
+        """How many different words come before each run that is one word shorter than `length`."""
+        bounds = np.cumsum([size for _, size in segments[length - 2]])[:-1]
+
+        def run(batches):
+            runs = [_Runs(folder, k, segments[k - 1]) for k in range(2, length)]
+            end = int(_Segments(folder, ("run1",), words).find(np.array([END]))[0][0])
+            for batch in batches:
+                for k in batch.column(0).to_pylist():
+                    keys = np.load(os.path.join(folder, f"run{length}-{k}.npy"), mmap_mode="r")
+                    kept = []
+                    for at in range(0, len(keys), GATHERED):
+                        part = np.asarray(keys[at : at + GATHERED])
+                        numbers = (part & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                        if length > 2:
+                            first, back = np.unique(part >> np.uint64(32), return_inverse=True)
+                            numbers = _ranks(runs[-1], _without_first(runs, end, length - 1, first.astype(np.int64))[back], numbers)
+                        kept.append(np.unique(numbers, return_counts=True))
+                    yield from _parts(1, _merge(kept), bounds)
+
+        return run
+
+    def save_beginnings(length: int, segments: list[tuple[int, int]]) -> Callable:
+        starts = np.cumsum([0] + [size for _, size in segments])
+
+        def run(table: pa.Table) -> pa.Table:
+            at = table["segment"][0].as_py()
+            values = np.zeros(segments[at][1], np.int64)
+            for blob in table["payload"]:
+                numbers, counts = _unpack(blob.as_py())
+                values[numbers.astype(np.int64) - starts[at]] += counts
+            return pa.table({"seen": [_save_values(folder, length, segments[at][0], values)]})
+
+        return run
+
+    segments, often, seen = [words], [], []
+    for length in range(2, order + 1):
+        if sum(size for _, size in segments[-1]) >= START:
+            raise ValueError(f"the corpus has too many distinct runs of {length - 1} words")
+        counted = texts.mapInArrow(count_runs(length, list(segments), often), _PART).groupBy("segment")
+        saved = sorted(counted.applyInArrow(save_runs(length), "segment long, size long, seen array<long>, places array<long>, counts array<long>").collect())
+        segments.append([(r.segment, r["size"]) for r in saved])
+        starts = np.cumsum([0] + [r["size"] for r in saved])
+        often = [(int(start) + place, count) for start, r in zip(starts, saved, strict=False) for place, count in zip(r.places, r.counts, strict=True)]
+        stored = spark.createDataFrame([(r.segment,) for r in saved], "segment long").repartition(len(saved), "segment")
+        begun = stored.mapInArrow(beginnings(length, list(segments)), _PART).groupBy("segment").applyInArrow(save_beginnings(length - 1, segments[-2]), "seen array<long>")
+        seen.append([sum(x) for x in zip(*(r.seen for r in begun.collect()), strict=True)])
+    seen.append([sum(x) for x in zip(*(r.seen for r in saved), strict=True)])
+    return WordModel(folder, segments, tokens, distinct, [_discounts(x[:4]) for x in seen], (seen[0][0], seen[0][1], seen[0][4]))
 
 
 def _discount(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
@@ -295,12 +412,11 @@ def _scorer(model: WordModel) -> Callable:
     """For a chunk of texts: tokens, known tokens, add-one score and model score of each."""
     empty = model.distinct == 0
     if not empty:
-        words, sides = _Segments(model.folder, ("word", "count"), model.words), _Sides(model.folder, model.distinct)
-        pairs = _Segments(model.folder, ("pair", "few"), model.pairs)
-        many = [[np.load(os.path.join(model.folder, f"{x}-{k}.npy"), mmap_mode="r") for x in ("manykey", "many")] for k, _ in model.pairs]
-        many_keys, many_counts = (np.concatenate([x[c] for x in many]) for c in (0, 1))
+        words = _Segments(model.folder, ("run1", "count"), model.segments[0])
+        runs = [_Runs(model.folder, k, x, valued=True) for k, x in enumerate(model.segments, 1)]
         end = int(words.find(np.array([END]))[0][0])
-        unseen = float(np.dot(model.word_discounts, model.word_classes)) / model.pair_total / (model.distinct + 1)
+        pairs = sum(size for _, size in model.segments[1])
+        unseen = float(np.dot(model.discounts[0], model.word_classes)) / pairs / (model.distinct + 1)
 
     def score(data: np.ndarray, offsets: np.ndarray):
         sequence, firsts = _sequences(data, offsets)
@@ -309,29 +425,21 @@ def _scorer(model: WordModel) -> Callable:
             zero = np.zeros(len(offsets) - 1)
             return np.diff(firsts), zero.astype(np.int64), zero, zero
         ids, counts = words.find(distinct, 1)
-        known = ids >= 0
-        begun, ended = np.zeros((len(ids), 3)), np.zeros(len(ids))
-        begun[known], ended[known] = sides.of(ids[known])
         base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
         # A word by itself is as likely as the share of all pairs that it ends; some is kept for unknown words.
-        alone = _discount(ended, model.word_discounts) / model.pair_total + unseen
-        at = np.searchsorted(distinct, END)
-        before = np.empty_like(back)
-        before[1:] = back[:-1]
-        before[firsts[:-1]] = at
-        keys = (ids[before].astype(np.uint64) << np.uint64(32)) | ids[back].astype(np.uint64)
-        both = known[before] & known[back]
-        asked, where = np.unique(keys[both], return_inverse=True)
-        found = pairs.find(asked, 1)[1]
-        large = np.flatnonzero(found == 255)
-        found[large] = many_counts[np.searchsorted(many_keys, asked[large])]
-        together = np.zeros(len(keys))
-        together[both] = found[where]
-        rest = begun @ np.array(model.pair_discounts)
-        total = counts[before]
-        chance = np.where(known[before], (_discount(together, model.pair_discounts) + rest[before] * alone[back]) / np.maximum(total, 1), alone[back])
+        chance = (_discount(runs[0].values(ids), model.discounts[0]) / pairs + unseen)[back]
+        ids = ids[back]
+        before = _before(ids, firsts, end)
+        for longer, discounts in zip(runs[1:], model.discounts[1:], strict=True):
+            numbers = _ranks(longer, before, ids)
+            asked, where = np.unique(before, return_inverse=True)
+            total, classes = np.zeros(len(asked)), np.zeros((len(asked), 3))
+            total[asked >= 0], classes[asked >= 0] = longer.continued(asked[asked >= 0])
+            total, rest = total[where], (classes @ np.array(discounts))[where]
+            chance = np.where(total > 0, (_discount(longer.values(numbers), discounts) + rest * chance) / np.maximum(total, 1), chance)
+            before = _before(numbers, firsts, START)
         sums = lambda x: np.add.reduceat(x, firsts[:-1])
-        return np.diff(firsts), sums(known[back].astype(np.int64)), sums(base[back]), sums(np.log10(chance))
+        return np.diff(firsts), sums((ids >= 0).astype(np.int64)), sums(base[back]), sums(np.log10(chance))
 
     return score
 

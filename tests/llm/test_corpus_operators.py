@@ -193,6 +193,36 @@ def test_word_model_scores_texts(spark, documents, odd, rows):
     assert language_model.score(odd, language_model.train(odd.limit(0))).where("score <> 0").isEmpty()
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_word_model_uses_all_words_of_its_order(spark, documents, rows, order, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_BYTES", 20_000)
+    texts = {k: [*SPACED.findall(lower(text)), None] for k, text, *_ in rows}
+    runs = lambda words, n: [tuple(([None] * (n - 1) + words)[i : i + n]) for i in range(len(words))]
+    values = {order: collections.Counter(x for words in texts.values() for x in runs(words, order))}
+    for n in range(order - 1, 0, -1):
+        values[n] = collections.Counter(x[1:] for x in {x for words in texts.values() for x in runs(words, n + 1)})
+    discounts, total, rest = {}, collections.Counter(), collections.Counter()
+    for n, found in values.items():
+        discounts[n] = (0, *language_model._discounts([sum(v == c for v in found.values()) for c in (1, 2, 3, 4)]))
+        for x, v in found.items():
+            total[n, x[:-1]] += v
+            rest[n, x[:-1]] += discounts[n][min(v, 3)]
+
+    def chance(x):
+        n = len(x)
+        lower_order = chance(x[1:]) if n > 1 else 1 / (len(values[1]) + 1)
+        if not total[n, x[:-1]]:
+            return lower_order
+        v = values[n][x]
+        return (max(v - discounts[n][min(v, 3)], 0) + rest[n, x[:-1]] * lower_order) / total[n, x[:-1]]
+
+    new = {-1: " ".join(w for w in reversed(texts[8][:-1])), -2: "never seen " + (rows[9][1] or "")}
+    texts |= {k: [*SPACED.findall(lower(x)), None] for k, x in new.items()}
+    asked = documents.select("doc_id", "text").union(spark.createDataFrame(list(new.items()), "doc_id long, text string"))
+    found = {r.doc_id: r.score for r in language_model.score(asked, language_model.train(documents, order)).collect()}
+    assert found == pytest.approx({k: sum(math.log10(chance(x)) for x in runs(words, order)) for k, words in texts.items()})
+
+
 def test_budgets_go_to_siblings_before_ancestors():
     leaves = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     assert mixture.leaf_budgets(leaves, {}, 400, 1) == {("a", "x"): 10, ("a", "y"): 190, ("b", "x"): 200}
