@@ -21,7 +21,7 @@ from courtside.llm.tokens import LOWER, chunks, mix, prefix_hashes, span_hashes,
 
 LEAST, KEPT, COVERED = 10, 2_000, 50
 #: Word places that a task gathers before it hands its counts on, and those of one merging step.
-GATHERED, MERGED = 2_000_000, 1_500_000
+GATHERED, MERGED = 800_000, 1_000_000
 #: Next to a pair, the end of a piece counts as a word of this hash.
 END = np.uint64(0)
 #: Stripes as they are sent: both words of each pair, its number of entries, and next words with their counts.
