@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm import tables
-from courtside.llm.tokens import LOWER, chunks, mix, prefix_hashes, span_hashes, text_of, word_spans
+from courtside.llm.tokens import LOWER, mix, pieces, prefix_hashes, span_hashes, text_of, word_spans
 
 LEAST, KEPT, COVERED = 10, 2_000, 50
 #: Word places that a task gathers before it hands its counts on, and those of one merging step.
@@ -34,7 +34,7 @@ _WORDS = ~(_CUTS | (_BYTES == 32) | (_BYTES == 9))
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Lower-cased bytes, spans and hashes of words, each word's language, and where a next word follows in its piece."""
-    for rows, data, offsets in chunks(batches):
+    for rows, data, offsets, _ in pieces(batches, _CUTS):
         data = LOWER[data]
         starts, ends, firsts = word_spans(data, offsets, _WORDS)
         if not len(starts):

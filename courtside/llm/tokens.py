@@ -88,6 +88,21 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tu
             at = end
 
 
+def pieces(batches: Iterator[pa.RecordBatch], cuts: np.ndarray, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, bool]]:
+    """As chunks, but a longer text comes in pieces that end behind bytes of `cuts`; the last value tells its last one."""
+    for rows, data, offsets in chunks(batches, text):
+        at = 0
+        while len(data) - at > CHUNK_BYTES and len(offsets) == 2:
+            # The last cut within reach, else the next one behind it.
+            back = np.flatnonzero(cuts[data[at : at + CHUNK_BYTES]])
+            end = at + int(back[-1]) + 1 if len(back) else next((k + int(np.argmax(hit)) + 1 for k in range(at + CHUNK_BYTES, len(data), CHUNK_BYTES) if (hit := cuts[data[k : k + CHUNK_BYTES]]).any()), len(data))
+            if end == len(data):
+                break
+            yield rows, data[at:end], np.array([0, end - at]), False
+            at = end
+        yield rows, data[at:], (offsets - at).clip(0), True
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word."""
     inside = kind[data]
