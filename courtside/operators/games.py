@@ -13,8 +13,8 @@ def team_games(games: DataFrame) -> DataFrame:
     """
     played = games.where("HOME_PTS <> AWAY_PTS").dropDuplicates(["GAME_ID"])
     side = lambda own, other: F.struct(F.col(f"{own}_TEAM_ID").alias("TEAM_ID"), F.col(f"{other}_TEAM_ID").alias("OPPONENT_ID"), F.lit(own.lower()).alias("side"), F.col(f"{own}_PTS").alias("points"), F.col(f"{other}_PTS").alias("conceded"))
-    rows = played.select("GAME_ID", "SEASON", "GAME_DATE", F.explode(F.array(side("HOME", "AWAY"), side("AWAY", "HOME"))).alias("s"))
-    return rows.select("GAME_ID", "SEASON", "GAME_DATE", "s.*", (F.col("s.points") > F.col("s.conceded")).cast("int").alias("won")).where("TEAM_ID is not null")
+    rows = played.select("GAME_ID", "LEAGUE_ID", "SEASON", "GAME_DATE", F.explode(F.array(side("HOME", "AWAY"), side("AWAY", "HOME"))).alias("s"))
+    return rows.select("GAME_ID", "LEAGUE_ID", "SEASON", "GAME_DATE", "s.*", (F.col("s.points") > F.col("s.conceded")).cast("int").alias("won")).where("TEAM_ID is not null")
 
 
 def _record() -> list:
@@ -22,27 +22,27 @@ def _record() -> list:
 
 
 def home_away_splits(games: DataFrame) -> DataFrame:
-    """Record and mean points of each team and season, at home and away."""
-    return team_games(games).groupBy("SEASON", "TEAM_ID", "side").agg(*_record())
+    """Record and mean points of each team, league and season, at home and away."""
+    return team_games(games).groupBy("LEAGUE_ID", "SEASON", "TEAM_ID", "side").agg(*_record())
 
 
 def recent_form(games: DataFrame, last: int = 10) -> DataFrame:
-    """Record and mean points of each team's last games of a season; games of one day go by id."""
-    latest = Window.partitionBy("SEASON", "TEAM_ID").orderBy(F.col("GAME_DATE").desc_nulls_last(), F.col("GAME_ID").desc())
+    """Record and mean points of each team's last games of a season in a league; games of one day go by id."""
+    latest = Window.partitionBy("LEAGUE_ID", "SEASON", "TEAM_ID").orderBy(F.col("GAME_DATE").desc_nulls_last(), F.col("GAME_ID").desc())
     recent = team_games(games).withColumn("back", F.row_number().over(latest)).where(F.col("back") <= last)
-    return recent.groupBy("SEASON", "TEAM_ID").agg(*_record())
+    return recent.groupBy("LEAGUE_ID", "SEASON", "TEAM_ID").agg(*_record())
 
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:
     """Mean share of wins of each team's opponents, one for each game, in their games against others."""
     rows = team_games(games)
-    whole = rows.groupBy("SEASON", F.col("TEAM_ID").alias("OPPONENT_ID")).agg(F.count("*").alias("n"), F.sum("won").alias("w"))
-    pairs = rows.groupBy("SEASON", "TEAM_ID", "OPPONENT_ID").agg(F.count("*").alias("met"), F.sum("won").alias("beaten")).join(whole, ["SEASON", "OPPONENT_ID"])
+    whole = rows.groupBy("LEAGUE_ID", "SEASON", F.col("TEAM_ID").alias("OPPONENT_ID")).agg(F.count("*").alias("n"), F.sum("won").alias("w"))
+    pairs = rows.groupBy("LEAGUE_ID", "SEASON", "TEAM_ID", "OPPONENT_ID").agg(F.count("*").alias("met"), F.sum("won").alias("beaten")).join(whole, ["LEAGUE_ID", "SEASON", "OPPONENT_ID"])
     # An opponent's games against this team say nothing about the rest of its strength.
     others = F.col("n") - F.col("met")
     share = F.when(others > 0, (F.col("w") - (F.col("met") - F.col("beaten"))) / others)
     weight = F.when(others > 0, F.col("met"))
-    return pairs.groupBy("SEASON", "TEAM_ID").agg(F.sum("met").alias("games"), (F.sum(share * weight) / F.sum(weight)).alias("opponents_win_share"))
+    return pairs.groupBy("LEAGUE_ID", "SEASON", "TEAM_ID").agg(F.sum("met").alias("games"), (F.sum(share * weight) / F.sum(weight)).alias("opponents_win_share"))
 
 
 def head_to_head_record(requests: DataFrame, games: DataFrame) -> DataFrame:

@@ -79,25 +79,34 @@ def quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
-def pull_status(responses: DataFrame) -> DataFrame:
-    """Per pull: whether any 'ok' response parses with a first result set,
-    whether the counting response does, and its number of data rows."""
-    parsed_any = parse_bodies(responses.where(F.col("status") == "ok")).groupBy(*PULL_KEY).agg(
-        F.max("has_result_set").alias("loadable")
-    )
-    counting = parse_bodies(counting_responses(responses)).select(
-        *PULL_KEY, "response_id",
-        F.col("has_result_set").alias("counting_loadable"),
-        F.when(F.col("has_result_set"), F.size("rows")).otherwise(0).cast("long").alias("data_rows"),
-    )
-    return parsed_any.join(counting, PULL_KEY, "left")
+def response_checks(responses: DataFrame) -> DataFrame:
+    """What later steps need to know of every response, without its body:
+    pull, attempt, whether it is 'ok' and has a first result set, and its
+    number of data rows. Each body is parsed once."""
+    return parse_bodies(responses).select(
+        "response_id", *PULL_KEY, "attempt", F.coalesce(F.col("status") == "ok", F.lit(False)).alias("ok"), "has_result_set",
+        F.when(F.col("has_result_set"), F.size("rows")).otherwise(0).cast("long").alias("data_rows"))
+
+
+def pull_status(checks: DataFrame) -> DataFrame:
+    """Per pull with an 'ok' response: whether any of them has a first result
+    set, whether the counting one does, and the counting one's data rows."""
+    first = F.struct(F.coalesce("attempt", F.lit(2**31 - 1)), "response_id")
+    counting = F.min_by(F.struct("has_result_set", "data_rows"), first)
+    return checks.where("ok").groupBy(*PULL_KEY).agg(F.max("has_result_set").alias("loadable"), counting.alias("_c")).select(
+        *PULL_KEY, "loadable", F.col("_c.has_result_set").alias("counting_loadable"), F.col("_c.data_rows").alias("data_rows"))
 
 
 def load_audit(harvest_requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The audit of landed responses, all bodies parsed anew."""
+    return audit_checks(harvest_requests, response_checks(responses))
+
+
+def audit_checks(harvest_requests: DataFrame, checks: DataFrame) -> DataFrame:
     """Per run and entity: pulls planned, succeeded, failed and empty, rows
     parsed, and halt (no success for either entity of the run)."""
     plan = pull_plan(harvest_requests)
-    status = pull_status(responses)
+    status = pull_status(checks)
     joined = plan.join(status, PULL_KEY, "left")
     ok = F.coalesce(F.col("loadable"), F.lit(False))
     rows = F.when(F.col("counting_loadable"), F.col("data_rows")).otherwise(0)
@@ -124,9 +133,14 @@ def load_audit(harvest_requests: DataFrame, responses: DataFrame) -> DataFrame:
 def harvest_resume(harvest_requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned pulls still lacking a loadable response of their own run, in
     fetch order, with the highest attempt seen (0 if never fetched)."""
+    return missing_pulls(harvest_requests, response_checks(responses))
+
+
+def missing_pulls(harvest_requests: DataFrame, checks: DataFrame) -> DataFrame:
+    """harvest_resume from the checks of the landed responses."""
     plan = pull_plan(harvest_requests)
-    loaded = parse_bodies(responses.where(F.col("status") == "ok")).where(F.col("has_result_set")).select(*PULL_KEY)
-    attempts = responses.groupBy(*PULL_KEY).agg(F.max("attempt").alias("last_attempt"))
+    loaded = checks.where("has_result_set").select(*PULL_KEY)
+    attempts = checks.groupBy(*PULL_KEY).agg(F.max("attempt").alias("last_attempt"))
     missing = plan.join(loaded, PULL_KEY, "left_anti")
     return missing.join(attempts, PULL_KEY, "left").select(
         "run_id", "pull_no", "entity", *TAGS, F.coalesce("last_attempt", F.lit(0)).cast("int").alias("last_attempt")

@@ -21,7 +21,9 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from courtside.operators.pulls import response_checks
 from courtside.schema import RESPONSES_SCHEMA, TAGS
 
 
@@ -58,7 +60,7 @@ Fetcher = Callable[[str, dict], tuple]
 
 def response_id(run_id: int, pull_no: int, attempt: int) -> int:
     """Stable id of one attempt of one pull."""
-    return (int(run_id) * 100_000 + int(pull_no)) * 10 + int(attempt)
+    return (int(run_id) * 100_000 + int(pull_no)) * 1_000 + int(attempt)
 
 
 def backoff_wait(policy: FetchPolicy, failures: int) -> float:
@@ -76,7 +78,8 @@ def _attempt_rows(pull: dict, fetch: Fetcher, policy: FetchPolicy, sleep: Callab
         "MeasureType": pull["MEASURE"], "PerMode": pull["PER_MODE"],
     }
     rows = []
-    for attempt in range(1, policy.attempts + 1):
+    seen = int(pull.get("last_attempt") or 0)
+    for attempt in range(seen + 1, seen + policy.attempts + 1):
         fetched = _now()
         row = {"response_id": response_id(pull["run_id"], pull["pull_no"], attempt), "run_id": pull["run_id"],
                "entity": pull["entity"], **{t: pull[t] for t in TAGS}, "attempt": attempt}
@@ -92,8 +95,8 @@ def _attempt_rows(pull: dict, fetch: Fetcher, policy: FetchPolicy, sleep: Callab
         rows.append(row)
         if row["status"] == "ok":
             break
-        if attempt < policy.attempts:
-            sleep(backoff_wait(policy, attempt))
+        if attempt < seen + policy.attempts:
+            sleep(backoff_wait(policy, attempt - seen))
     sleep(policy.pause)
     return rows
 
@@ -101,7 +104,8 @@ def _attempt_rows(pull: dict, fetch: Fetcher, policy: FetchPolicy, sleep: Callab
 def fetch_pulls(plan: DataFrame, fetch: Fetcher, policy: FetchPolicy = FetchPolicy(),
                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Fetch every pull of `plan` (run_id, pull_no, entity and five tags)
-    and return the landed attempts with the responses schema."""
+    and return the landed attempts with the responses schema. Attempts are
+    numbered on from the plan's last_attempt, if it has that column."""
     names = RESPONSES_SCHEMA.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,10 +114,28 @@ def fetch_pulls(plan: DataFrame, fetch: Fetcher, policy: FetchPolicy = FetchPoli
             for pull in pdf.to_dict("records"):
                 yield pd.DataFrame(_attempt_rows(pull, fetch, policy, sleep), columns=names)
 
-    ordered = plan.select("run_id", "pull_no", "entity", *TAGS).repartition(policy.partitions)
+    ordered = plan.select("run_id", "pull_no", "entity", *TAGS, *(c for c in plan.columns if c == "last_attempt")).repartition(policy.partitions)
     return ordered.mapInPandas(run, RESPONSES_SCHEMA)
 
 
+def replay_pulls(plan: DataFrame, given: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Answer pulls as a service would that knows only the given responses.
+
+    The first attempt at a pull gets the newest loadable body of any run for
+    the same entity and tags; without one, all attempts fail. For dry runs.
+    """
+    known = response_checks(given).where("has_result_set").groupBy("entity", *TAGS).agg(F.max("response_id").alias("source"))
+    bodies = given.select(F.col("response_id").alias("source"), "body", F.col("http_status").alias("answered"))
+    answers = plan.join(known, ["entity", *TAGS], "left").join(bodies, "source", "left")
+    seen = F.coalesce("last_attempt", F.lit(0))
+    tries = answers.withColumn("attempt", F.explode(F.sequence(seen + 1, seen + F.when(F.col("source").isNull(), policy.attempts).otherwise(1))))
+    ok = F.col("source").isNotNull()
+    return tries.select(
+        ((F.col("run_id") * 100_000 + F.col("pull_no")) * 1_000 + F.col("attempt")).alias("response_id"), "run_id", "entity", *TAGS, F.col("attempt").cast("int").alias("attempt"),
+        F.when(ok, "ok").otherwise("error").alias("status"), F.col("answered").alias("http_status"), F.current_timestamp().alias("fetched_at"),
+        F.current_timestamp().alias("landed_at"), "body", F.when(~ok, "no response is known for this pull").alias("error"))
+
+
 def land(attempts: DataFrame) -> DataFrame:
     """Landed responses without the repeats a re-run task may produce."""
     return attempts.dropDuplicates(["response_id"])

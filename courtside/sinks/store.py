@@ -11,6 +11,7 @@ through the catalog, so LEAGUE_ID keeps its leading zeros.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,10 +40,10 @@ class StoreTables:
         return os.path.join(self.location, entity)
 
 
-def align(df: DataFrame, schema: T.StructType, loaded_at=None) -> DataFrame:
+def align(df: DataFrame, schema: T.StructType, loaded_at=None, extra: Sequence[str] = ()) -> DataFrame:
     """Select the store columns by name, with their types; absent columns are
     null. LOADED_AT is `loaded_at` (default: the time of the write) when the
-    frame has none."""
+    frame has none. Columns named in `extra` follow as they are."""
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
@@ -51,7 +52,7 @@ def align(df: DataFrame, schema: T.StructType, loaded_at=None) -> DataFrame:
             cols.append((loaded_at if loaded_at is not None else F.current_timestamp()).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def stack_measures(frames: list[DataFrame]) -> DataFrame:

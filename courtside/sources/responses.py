@@ -33,10 +33,10 @@ PULL_KEY = ["run_id", "entity"] + TAGS
 
 _CORRUPT = "_corrupt_record"
 _SET = "struct<headers: array<string>, rowSet: array<array<string>>>"
-# A body is read as the only element of a list, so text behind its end breaks the list.
-BODY_SCHEMA = f"body array<struct<resultSets: array<{_SET}>>>, {_CORRUPT} string"
+# A body is read as the only element of a list with a mark behind it: text after the body's own end breaks the list or hides the mark.
+BODY_SCHEMA = f"body array<struct<resultSets: array<{_SET}>>>, mark int, {_CORRUPT} string"
 # Valid JSON of another shape is read with ever more of it as plain text.
-_SHAPELESS = f"body array<string>, {_CORRUPT} string"
+_SHAPELESS = f"body array<string>, mark int, {_CORRUPT} string"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
 
 ENTITY_ID = {"players": "PLAYER_ID", "teams": "TEAM_ID"}
@@ -60,7 +60,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     or lacking only the id header).
     """
     body = F.col("body")
-    listed = F.concat(F.lit('{"body":['), body, F.lit("]}"))
+    listed = F.concat(F.lit('{"body":['), body, F.lit('],"mark":1}'))
     strict = F.from_json(listed, BODY_SCHEMA, _JSON_OPTIONS)
     # Only a body that the strict reading rejects is read again: `one` is its text if it is JSON at all.
     loose = F.when(F.col("_strict").getField(_CORRUPT).isNotNull() | F.col("_strict").isNull(), F.from_json(listed, _SHAPELESS, _JSON_OPTIONS))
@@ -71,7 +71,8 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     rescued = F.when(plain["headers"].startswith("[") & plain["rowSet"].startswith("["), F.from_json(first_text, _SET, _JSON_OPTIONS))
     is_loose = F.col("_loose").isNotNull()
     first = F.when(is_loose, rescued).otherwise(F.get(F.get(F.col("_strict.body"), 0).getField("resultSets"), 0))
-    unparseable = F.when(is_loose, F.col("_loose").getField(_CORRUPT).isNotNull() | (F.size(F.col("_loose.body")) != 1)).otherwise(F.size(F.col("_strict.body")) != 1)
+    unparseable = F.when(is_loose, F.col("_loose").getField(_CORRUPT).isNotNull() | (F.size(F.col("_loose.body")) != 1) | F.col("_loose.mark").isNull()
+                         ).otherwise((F.size(F.col("_strict.body")) != 1) | F.col("_strict.mark").isNull())
     headers, rows = F.col("_first.headers"), F.col("_first.rowSet")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != "ok"), F.lit("error"))

@@ -10,6 +10,9 @@ CASES = {
     GOOD: None,
     GOOD + " more": "unparseable",
     GOOD + "," + GOOD: "unparseable",
+    GOOD + "]}": "unparseable",
+    GOOD + "]} more": "unparseable",
+    '{"other":1}]}': "unparseable",
     GOOD[:-4]: "unparseable",
     "<html>busy</html>": "unparseable",
     '{"resultSets":{}}': "no_result_set",

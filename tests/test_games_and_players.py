@@ -18,7 +18,7 @@ GAMES = [
 
 
 def _games(spark):
-    return spark.createDataFrame(GAMES, "GAME_ID long, SEASON string, GAME_DATE date, HOME_TEAM_ID long, AWAY_TEAM_ID long, HOME_PTS long, AWAY_PTS long")
+    return spark.createDataFrame([(*g, "00") for g in GAMES], "GAME_ID long, SEASON string, GAME_DATE date, HOME_TEAM_ID long, AWAY_TEAM_ID long, HOME_PTS long, AWAY_PTS long, LEAGUE_ID string")
 
 
 def test_splits_form_and_schedule(spark):
@@ -29,6 +29,13 @@ def test_splits_form_and_schedule(spark):
     assert {r.TEAM_ID: r.opponents_win_share for r in strength_of_schedule(_games(spark)).collect()}[1] == 0.5
 
 
+def test_leagues_of_a_team_are_kept_apart(spark):
+    rows = [(1, "20", "2024-25", date(2024, 11, 1), 1, 2, 9, 8), (2, "00", "2024-25", date(2024, 11, 1), 1, 3, 7, 8)]
+    games = spark.createDataFrame(rows, "GAME_ID long, LEAGUE_ID string, SEASON string, GAME_DATE date, HOME_TEAM_ID long, AWAY_TEAM_ID long, HOME_PTS long, AWAY_PTS long")
+    for query in (home_away_splits, recent_form, strength_of_schedule):
+        assert {(r.LEAGUE_ID, r.games) for r in query(games).where("TEAM_ID = 1").collect()} == {("20", 1), ("00", 1)}
+
+
 def test_head_to_head_from_both_sides(spark):
     asked = [(1, 1, 3), (1, 1, 3), (2, 3, 1), (3, 1, 1), (4, 1, 9), (5, None, 1), (6, 0, 1)]
     rows = head_to_head_record(spark.createDataFrame(asked, "request_id long, team1_id long, team2_id long"), _games(spark)).collect()
