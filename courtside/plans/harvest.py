@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from courtside.functions.seasons import current_season_start, season_label, utc_date
 from courtside.operators.pulls import load_audit
 from courtside.schema import PER_GAME, REGULAR_SEASON, TAGS
+from courtside.session import settled
 from courtside.sinks.store import (
     ENTITY_STORE_SCHEMA,
     StoreTables,
     create_table,
-    read_store_table,
     replace_partitions,
     stack_measures,
     write_snapshot,
@@ -80,10 +80,10 @@ def harvest(spark: SparkSession, harvest_requests: DataFrame, responses: DataFra
 
 def refresh_pulls(responses: DataFrame, as_of, leagues=("00", "10")) -> DataFrame:
     """The four pulls of each league for the season of `as_of` (a date
-    Column), with the response that loads each one: the latest fetched
-    loadable 'ok' response of any run fetched before the end of that day."""
-    y = current_season_start(as_of)
-    season = season_label(y)
+    Column), with the id of the response that loads each one: the latest
+    fetched loadable 'ok' response of any run fetched before the end of that
+    day. Null without one."""
+    season = season_label(current_season_start(as_of))
     plan = (responses.sparkSession.range(1)
             .select(F.explode(F.array(*[F.lit(x) for x in leagues])).alias("LEAGUE_ID"))
             .select("LEAGUE_ID", F.explode(F.array(F.lit("players"), F.lit("teams"))).alias("entity"))
@@ -91,43 +91,37 @@ def refresh_pulls(responses: DataFrame, as_of, leagues=("00", "10")) -> DataFram
             .select("*", season.alias("SEASON"), F.lit(REGULAR_SEASON).alias("SEASON_TYPE"),
                     F.lit(PER_GAME).alias("PER_MODE")))
     candidates = parse_bodies(
-        responses.where((F.col("status") == "ok") & (utc_date(F.col("fetched_at")) <= as_of)
+        responses.where((F.col("status") == "ok") & (utc_date(F.col("fetched_at")) <= as_of) & F.col("LEAGUE_ID").isin(*leagues)
                         & (F.col("SEASON_TYPE") == REGULAR_SEASON) & (F.col("PER_MODE") == PER_GAME))
         .join(plan.select("SEASON").distinct(), "SEASON", "left_semi")
     ).where(F.col("has_result_set"))
-    w = Window.partitionBy("entity", *TAGS).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
-    best = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return plan.join(best, ["entity"] + TAGS, "left")
-
-
-def refresh_status(responses: DataFrame, as_of, leagues=("00", "10")) -> DataFrame:
-    """Per league: season, pulls planned and loaded, success and all_success."""
-    pulls = refresh_pulls(responses, as_of, leagues)
-    per_league = pulls.groupBy("LEAGUE_ID", "SEASON").agg(
-        F.count("*").cast("int").alias("planned"),
-        F.count("response_id").cast("int").alias("loaded"),
-    ).withColumn("success", F.col("loaded") == F.col("planned"))
-    return per_league.withColumn("all_success", F.min(F.col("success").cast("int")).over(Window.partitionBy()) == 1)
+    # Bodies stay behind: only ids and times are compared.
+    best = candidates.groupBy("entity", *TAGS).agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
+    return plan.join(best, ["entity", *TAGS], "left")
 
 
 def refresh_current_season(spark: SparkSession, responses: DataFrame, as_of, store: StoreTables,
                            leagues=("00", "10")) -> DataFrame:
     """Load the current season's pulls of each league into the store and
-    return the per-league status. A league whose pulls failed leaves its
-    stored rows as they were; the other league still loads."""
-    pulls = refresh_pulls(responses, as_of, leagues).where(F.col("response_id").isNotNull())
-    for entity in ENTITIES:
-        mine = pulls.where(F.col("entity") == entity)
-        batch = _measure_batches(parse_rows(mine, entity))
-        if not create_table(spark, store, entity, batch):
-            replace_partitions(spark, store, entity, batch, mine.select(*TAGS))
-    return refresh_status(responses, as_of, leagues)
-
-
-def store_snapshot(spark: SparkSession, store: StoreTables, entity: str = "players") -> DataFrame:
-    return read_store_table(spark, store, entity)
-
-
-def latest_run_date(harvest_requests: DataFrame):
-    """The UTC date of the latest harvest request, as a scalar Column."""
-    return harvest_requests.agg(F.max(utc_date(F.col("requested_at")))).scalar()
+    return the per-league status: season, pulls planned and loaded, success
+    and all_success. A league whose pulls failed leaves its stored rows as
+    they were. A league whose write fails counts as not loaded; the others
+    still load."""
+    pulls = settled(refresh_pulls(responses, as_of, leagues), "refresh-pulls")
+    broken = []
+    for league in leagues:
+        try:
+            for entity in ENTITIES:
+                mine = pulls.where((F.col("entity") == entity) & (F.col("LEAGUE_ID") == league) & F.col("response_id").isNotNull())
+                chosen = responses.join(F.broadcast(mine.select("response_id")), "response_id", "left_semi").select(*responses.columns)
+                batch = _measure_batches(parse_rows(parse_bodies(chosen), entity))
+                if not create_table(spark, store, entity, batch):
+                    replace_partitions(spark, store, entity, batch, mine.select(*TAGS))
+        except Exception:
+            # Whatever stops one league is reported in its row.
+            log.exception("league %s could not be loaded", league)
+            broken.append(league)
+    loaded = F.when(F.col("LEAGUE_ID").isin(broken), 0).otherwise(F.count("response_id")) if broken else F.count("response_id")
+    status = pulls.groupBy("LEAGUE_ID", "SEASON").agg(F.count("*").cast("int").alias("planned"), loaded.cast("int").alias("loaded"))
+    status = status.withColumn("success", F.col("loaded") == F.col("planned"))
+    return status.withColumn("all_success", F.min(F.col("success").cast("int")).over(Window.partitionBy()) == 1)

@@ -144,6 +144,21 @@ def replace_partitions(spark: SparkSession, store: StoreTables, entity: str, bat
     overwrite_partitions(spark, store.table(entity), rows, replaced)
 
 
+def remove_seasons(spark: SparkSession, store: StoreTables, entity: str, seasons: Sequence[str]) -> None:
+    """Empty every partition of the named seasons, one statement for each season."""
+    table = store.table(entity)
+    data = spark.table(table).drop(*TAGS)
+    spark.createDataFrame([], data.schema).createOrReplaceTempView("_no_rows")
+    others = [t for t in TAGS if t != "SEASON"]
+    with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        for season in seasons:
+            # An overwrite with nothing, by the season alone, takes in all partitions below it.
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (SEASON = {_sql_literal(season)}, {', '.join(others)}) "
+                      f"SELECT {', '.join(data.columns)}, {', '.join(f'CAST(NULL AS STRING) AS {t}' for t in others)} FROM _no_rows")
+    spark.catalog.dropTempView("_no_rows")
+    spark.catalog.refreshTable(table)
+
+
 def write_snapshot(batch: DataFrame, path: str, schema: T.StructType) -> None:
     """Overwrite one entity's Parquet snapshot with this run's rows only."""
     align(batch, schema).write.mode("overwrite").parquet(path)

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.plans import harvest as plans
 from courtside.plans.harvest import HarvestHalted, harvest, refresh_current_season
 from courtside.schema import RESPONSES_SCHEMA
 from courtside.sinks.store import StoreTables, read_snapshot, read_store_table, ENTITY_STORE_SCHEMA
@@ -86,3 +87,20 @@ def test_refresh_loads_each_league_on_its_own(spark, scratch):
     players = read_store_table(spark, store, "players")
     assert sorted(r[0] for r in players.select("LEAGUE_ID").distinct().collect()) == ["00", "10"]
     assert players.where(F.col("PTS") == 99.0).count() == 0
+
+
+def test_a_league_that_cannot_be_written_does_not_stop_the_other(spark, scratch, monkeypatch):
+    store = _store(scratch)
+    rows = _pulls(5, season="2025-26", league="00") + _pulls(6, season="2025-26", league="10")
+    responses = spark.createDataFrame([r[:11] + (dt.datetime(2025, 11, 1, 9),) + r[12:] for r in rows], RESPONSES_SCHEMA)
+    write = plans.create_table
+
+    def full_disk(spark, store, entity, batch):
+        if batch.where("LEAGUE_ID = '00'").count():
+            raise OSError("no space left")
+        return write(spark, store, entity, batch)
+
+    monkeypatch.setattr(plans, "create_table", full_disk)
+    status = {r["LEAGUE_ID"]: tuple(r)[2:] for r in refresh_current_season(spark, responses, F.lit("2025-11-01").cast("date"), store).collect()}
+    assert status == {"00": (4, 0, False, False), "10": (4, 4, True, False)}
+    assert {r[0] for r in read_store_table(spark, store, "players").select("LEAGUE_ID").collect()} == {"10"}
