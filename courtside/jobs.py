@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from courtside.functions.seasons import utc_date
 from courtside.operators import games, leaders, loads, matchups, players, profiles, pulls, reports, rosters, seasons, teams, validation
+from courtside.plans.fetch import replay_pulls
 from courtside.plans.harvest import HarvestHalted, harvest
 from courtside.plans.harvest import refresh_current_season as refresh
+from courtside.plans.requests import run_requests
 from courtside.session import new_run_dir
+from courtside.sinks.archive import Archive, season_places
+from courtside.sinks.archive import archive_seasons as move_seasons
+from courtside.sinks.landing import Landing
 from courtside.sinks.store import (
     ENTITY_STORE_SCHEMA,
     StoreTables,
@@ -382,12 +387,13 @@ def store_create(spark, data_dir, run_id=None, out_dir=None):
     return read_store_table(spark, store, "players").drop("LOADED_AT")
 
 
-def store_replace_seasons(spark, data_dir, run_id=None, out_dir=None):
-    """Incremental load into a store holding the given tables: replace the
-    pulls the run loaded, keep everything else; returns the player table."""
+def store_replace_seasons(spark, data_dir, run_id=None, out_dir=None, store=None):
+    """Incremental load: replace the pulls the run loaded in `store`, keep
+    everything else; returns the player table. Without a store, one that
+    starts as the given tables is made first."""
     run = _run(spark, data_dir, run_id)
     _halt_check(spark, data_dir, run["run_id"])
-    store = _seeded_store(spark, data_dir, _out(spark, out_dir, "store-replace"))
+    store = store or _seeded_store(spark, data_dir, _out(spark, out_dir, "store-replace"))
     responses = _t(spark, data_dir, "responses")
     for entity in ("players", "teams"):
         batch = loads.run_batch(responses, run["run_id"], entity)
@@ -408,24 +414,56 @@ def snapshot_export(spark, data_dir, run_id=None, out_dir=None):
     return read_snapshot(spark, os.path.join(root, "players"), ENTITY_STORE_SCHEMA["players"]).drop("LOADED_AT")
 
 
-def harvest_backfill(spark, data_dir, run_id=None, out_dir=None):
-    """The harvest job of a run against a store holding the given tables;
-    returns the player table after the job."""
+def harvest_backfill(spark, data_dir, run_id=None, out_dir=None, store=None):
+    """The harvest job of a run against `store`; returns the player table
+    after the job. Without a store, one that starts as the given tables is
+    made first."""
     run = _run(spark, data_dir, run_id)
     root = _out(spark, out_dir, "harvest")
-    store = _seeded_store(spark, data_dir, root)
+    store = store or _seeded_store(spark, data_dir, root)
     harvest(spark, _t(spark, data_dir, "harvest_requests"), _t(spark, data_dir, "responses"), run["run_id"],
             store, os.path.join(root, "snapshot"))
     return read_store_table(spark, store, "players")
 
 
-def refresh_current_season(spark, data_dir, as_of=None, out_dir=None):
+def run_harvest(spark, data_dir, service=None, landing=None, store=None, out_dir=None):
+    """Run all harvest requests end to end; returns one row for each pull.
+
+    `service` maps a DataFrame of pulls to landed attempts (see
+    plans.requests); left out, pulls are answered from the given responses.
+    Responses land in `landing` and are loaded into `store`; left out, these
+    are copies of the given tables.
+    """
+    root = _out(spark, out_dir, "run-harvest")
+    given = _t(spark, data_dir, "responses")
+    if landing is None:
+        landing = Landing(os.path.join(root, "landing"))
+        landing.append(given)
+    store = store or _seeded_store(spark, data_dir, root)
+    return run_requests(spark, _t(spark, data_dir, "harvest_requests"), landing, store, os.path.join(root, "snapshots"),
+                        service or (lambda pulls: replay_pulls(pulls, given)))
+
+
+def archive_seasons(spark, data_dir, keep=3, store=None, archive=None, out_dir=None):
+    """Move all but the latest `keep` seasons of both store tables into
+    `archive`; returns where each season's rows lie. Without a store, one that
+    starts as the given tables is made first. `sinks.archive.restore_season`
+    brings a season back."""
+    root = _out(spark, out_dir, "archive")
+    store = store or _seeded_store(spark, data_dir, root)
+    archive = archive or Archive(os.path.join(root, "archive"))
+    move_seasons(spark, store, archive, keep)
+    return season_places(spark, store, archive)
+
+
+def refresh_current_season(spark, data_dir, as_of=None, out_dir=None, store=None):
     """Refresh leagues '00' and '10' for the season of `as_of` (default: the
-    day of the latest landed fetch) into a new store; returns the status."""
+    day of the latest landed fetch) in `store` (default: a new one); returns
+    the status."""
     responses = _t(spark, data_dir, "responses")
     day = F.lit(as_of).cast("date") if as_of is not None else \
         responses.agg(F.max(utc_date(F.col("fetched_at")))).scalar()
-    store = _store(spark, _out(spark, out_dir, "refresh"))
+    store = store or _store(spark, _out(spark, out_dir, "refresh"))
     return refresh(spark, responses, day, store)
 
 

@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import current_season_start, season_label, utc_date
-from courtside.operators.pulls import load_audit
+from courtside.operators.pulls import audit_checks, pull_status, response_checks
 from courtside.schema import PER_GAME, REGULAR_SEASON, TAGS
 from courtside.session import settled
 from courtside.sinks.store import (
     ENTITY_STORE_SCHEMA,
     StoreTables,
     create_table,
+    read_snapshot,
     replace_partitions,
     stack_measures,
     write_snapshot,
 )
 from courtside.sources.responses import parse_bodies, parse_rows
-from courtside.operators.loads import loaded_partitions, run_batch
+from courtside.operators.loads import run_batch
 
 ENTITIES = ("players", "teams")
 log = logging.getLogger(__name__)
@@ -60,21 +61,30 @@ def _measure_batches(batch: DataFrame) -> DataFrame:
 
 def harvest(spark: SparkSession, harvest_requests: DataFrame, responses: DataFrame, run_id: int,
             store: StoreTables, snapshot_dir: str) -> HarvestReport:
-    """Run the harvest of `run_id` from its landed responses."""
-    audit = load_audit(harvest_requests.where(F.col("run_id") == run_id), responses).collect()
+    """Run the harvest of `run_id` from its landed responses.
+
+    The typed snapshot is what the store is loaded from, so rows are parsed
+    once. `store` may hold any number of earlier loads: only the partitions of
+    this run's loaded pulls are written.
+    """
+    request = harvest_requests.where(F.col("run_id") == run_id)
+    checks = settled(response_checks(responses.where(F.col("run_id") == run_id)), "run-checks")
+    audit = audit_checks(request, checks).collect()
     if not audit or any(r["halt"] for r in audit):
         raise HarvestHalted(f"run {run_id}: no successful pull for an entity; nothing written")
     rows = {r["entity"]: r["rows"] for r in audit}
     log.info("run %s: rows parsed per entity %s", run_id, rows)
-    write_tables = harvest_requests.where(F.col("run_id") == run_id).select("write_tables").first()[0]
+    write_tables = request.select("write_tables").first()[0]
     created = {}
     for entity in ENTITIES:
-        batch = _measure_batches(run_batch(responses, run_id, entity))
-        write_snapshot(batch, os.path.join(snapshot_dir, entity), ENTITY_STORE_SCHEMA[entity])
+        path, schema = os.path.join(snapshot_dir, entity), ENTITY_STORE_SCHEMA[entity]
+        write_snapshot(_measure_batches(run_batch(responses, run_id, entity)), path, schema)
         if write_tables:
+            batch = read_snapshot(spark, path, schema)
             created[entity] = create_table(spark, store, entity, batch)
             if not created[entity]:
-                replace_partitions(spark, store, entity, batch, loaded_partitions(responses, run_id, entity))
+                loaded = pull_status(checks.where(F.col("entity") == entity)).where("counting_loadable")
+                replace_partitions(spark, store, entity, batch, loaded.select(*TAGS))
     return HarvestReport(run_id=run_id, rows=rows, created=created, wrote_tables=bool(write_tables))
 
 
