@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.seasons import utc_date
-from courtside.operators import games, leaders, loads, matchups, players, profiles, pulls, reports, rosters, seasons, teams, validation
+from courtside.operators import games, leaders, loads, matchups, outcomes, players, profiles, pulls, reports, rosters, seasons, teams, validation
 from courtside.plans.fetch import replay_pulls
 from courtside.plans.harvest import HarvestHalted, harvest
 from courtside.plans.harvest import refresh_current_season as refresh
@@ -521,3 +521,11 @@ def strength_of_schedule(spark, data_dir):
 
 def head_to_head_record(spark, data_dir):
     return games.head_to_head_record(_t(spark, data_dir, "matchup_requests"), _games(spark, data_dir))
+
+
+def game_training_set(spark, data_dir):
+    return outcomes.game_training_set(_games(spark, data_dir))
+
+
+def win_probability(spark, data_dir):
+    return outcomes.win_probability(_t(spark, data_dir, "matchup_requests"), _games(spark, data_dir))
