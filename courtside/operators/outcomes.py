@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import settled
+
 TEAM = ["LEAGUE_ID", "SEASON", "TEAM_ID"]
 #: Figures of a team that tell its strength, and what a team without games gets.
 STRENGTH = {"win_share": 0.5, "margin": 0.0, "schedule": 0.5}
@@ -88,8 +90,8 @@ def win_probability(requests: DataFrame, games: DataFrame) -> DataFrame:
     Repeated requests count once; requests without two ids are left out. All
     games of one season only, or none, give an even chance and null accuracy.
     """
-    known = game_training_set(games).select("SEASON", "home_won", F.array(*_lead("home", "away")).alias("lead"))
-    latest = games.where("HOME_PTS <> AWAY_PTS").agg(F.max("SEASON")).first()[0]
+    known = settled(game_training_set(games).select("SEASON", "home_won", F.array(*_lead("home", "away")).alias("lead")), "known-games")
+    latest = known.agg(F.max("SEASON")).first()[0]
     past = known.where(F.col("SEASON") < latest).select(F.col("home_won").cast("double").alias("label"), array_to_vector("lead").alias("features"))
     weights, edge, accuracy, home_accuracy = [0.0] * len(STRENGTH), 0.0, None, None
     if latest is not None and past.select("label").distinct().count() == 2:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from courtside.operators.pulls import response_checks
 from courtside.plans.fetch import FetchPolicy, fetch_pulls, replay_pulls
 from courtside.plans.requests import run_requests
 from courtside.schema import HARVEST_REQUESTS_SCHEMA, RESPONSES_SCHEMA
@@ -88,4 +89,5 @@ def test_checks_left_out_by_a_stop_are_made_later(spark, scratch):
         landing.append(spark.createDataFrame([response(k, **_given(1.0))], RESPONSES_SCHEMA))
     assert landing.checks(spark).where("has_result_set").count() == 2
     landing.append(spark.createDataFrame([response(3, status="error")], RESPONSES_SCHEMA))
-    assert landing.checks(spark).count() == 3 and landing.checks(spark).count() == 3
+    for _ in range(2):
+        assert sorted(landing.checks(spark).collect()) == sorted(response_checks(landing.responses(spark)).collect())
