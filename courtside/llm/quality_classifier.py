@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import tables
-from courtside.llm.tokens import SPACED, chunks, inside_texts, ngram_hashes, prefix_hashes, span_hashes, text_of, word_spans
+from courtside.llm.tokens import SPACED, block_hashes, chunks, inside_texts, ngram_hashes, text_of, word_spans
 
 PASSAGE_WORDS = 64
 #: Labelled documents that the classifier is fitted on, at most, and passages of each.
@@ -57,7 +57,7 @@ def passage_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     ok = owner >= 0
     shares = np.bincount(owner[ok] * size + _CLASS[data[ok]], minlength=len(cut) * size).reshape(-1, size)[:, :-1]
     x[full, : size - 1] = shares / np.maximum(1, upto - starts[cut])[:, None]
-    words = span_hashes(prefix_hashes(data), starts, ends)
+    words = block_hashes(data, starts, ends)
     same = np.zeros(len(words))
     same[1:] = (words[1:] == words[:-1]) & (text[1:] == text[:-1])
     again = np.zeros(len(words))

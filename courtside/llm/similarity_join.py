@@ -29,11 +29,11 @@ from courtside.llm.tokens import SPACED, chunks, inside_texts, mix, ngram_hashes
 #: Frequent shingles that get a place of their own in the global order; the rest follow by hash.
 RANKED = 200_000
 #: Distinct shingles that a task holds while it looks for frequent ones.
-HELD = 1_500_000
+HELD = 1_000_000
 #: Documents of one shingle that share a task at first.
 SALTED = 50_000
-#: Texts that are compared in one task step.
-COMPARED = 2_000
+#: Shingles of the texts that are compared in one task step.
+COMPARED = 500_000
 #: Numbers in a set's outline, which bounds what two sets can share.
 OUTLINE = 128
 
@@ -87,9 +87,17 @@ def _profiles(words: int) -> Callable:
         held, many, key = [], 0, None
 
         def frequent() -> tuple[np.ndarray, np.ndarray]:
-            keys, back = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            counts = np.bincount(back, np.concatenate([c for _, c in held]), len(keys)).astype(np.int64)
-            return keys[counts > 1], counts[counts > 1]
+            keys = np.concatenate([k for k, _ in held])
+            order = np.argsort(keys)
+            keys = keys[order]
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+            counts = np.add.reduceat(np.concatenate([c for _, c in held])[order], heads) if len(keys) else heads
+            return keys[heads][counts > 1], counts[counts > 1]
+
+        def counted(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for a in range(0, len(keys), 100_000):
+                k, c = keys[a : a + 100_000], counts[a : a + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(k), key), pa.array(c), pa.array(k.view(np.int64)), pa.nulls(len(k), pa.list_(pa.int32()))], names)
 
         for rows, data, offsets in chunks(batches):
             found, text = _shingles(data, offsets, words)
@@ -103,11 +111,11 @@ def _profiles(words: int) -> Callable:
             if many > HELD:
                 held = [frequent()]
                 many = len(held[0][0])
+                if many > HELD // 2:
+                    yield from counted(*held[0])
+                    held, many = [], 0
         if held:
-            keys, counts = frequent()
-            for a in range(0, len(keys), 100_000):
-                k, c = keys[a : a + 100_000], counts[a : a + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(k), key), pa.array(c), pa.array(k.view(np.int64)), pa.nulls(len(k), pa.list_(pa.int32()))], names)
+            yield from counted(*frequent())
 
     return run
 
@@ -186,10 +194,11 @@ def _compare(words: int, percent: int, order: _Order) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         hub, cls = table["hub"].to_numpy(), table["cls"].to_numpy()
         by = np.lexsort((cls != hub, table["block"].to_numpy(), hub))
-        table, hub, cls, block = table.take(pa.array(by)), hub[by], cls[by], table["block"].to_numpy()[by]
+        texts, hub, cls, block = table.select(["text"]).take(pa.array(by)), hub[by], cls[by], table["block"].to_numpy()[by]
+        del table
         a, b = [], []
         sets: list[np.ndarray] = []
-        for _, data, offsets in chunks(table.select(["text"]).combine_chunks().to_batches()):
+        for _, data, offsets in chunks(texts.to_batches()):
             found, text = _shingles(data, offsets, words)
             place = order(found)[0]
             # The place leads the code, so codes sort in the global order.
@@ -239,17 +248,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         sets = tables.settled(sets.groupBy("cls").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("outline").alias("outline")), "compared-sets")
         side = lambda c: sets.select(F.col("cls").alias(c), F.col("size").alias(f"size_{c}"), F.col("outline").alias(f"outline_{c}"))
         shared = F.expr("aggregate(zip_with(outline_hub, outline_cls, (x, y) -> least(x, y)), 0L, (n, x) -> n + x)")
-        pairs = pairs.join(side("hub"), "hub").join(side("cls"), "cls").where(shared >= goal("size_hub", "size_cls")).select("hub", "cls")
+        pairs = pairs.join(side("hub"), "hub").join(side("cls"), "cls").where(shared >= goal("size_hub", "size_cls")).select("hub", "cls", "size_hub", "size_cls")
         pairs = tables.settled(pairs, "close-pairs")
 
-        count = pairs.count()
-        blocks = 1 + count // COMPARED
+        # Tasks are dealt shares of about the same number of shingles, however long or short the texts.
+        count, shingles = pairs.agg(F.count("*"), F.coalesce(F.sum(F.col("size_hub") + F.col("size_cls")), F.lit(0))).first()
+        blocks = 1 + shingles // COMPARED
         # One document stands for each class; rows that repeat it are merged.
         needed = pairs.select(F.explode(F.array("hub", "cls")).alias("cls")).distinct()
         chosen = sets.join(needed, "cls", "left_semi").select("cls", F.col("key.doc_id").alias("id"), F.col("key.text_key").alias("text_key"))
         own = keyed.join(tables.small(chosen, 2 * count), F.col("key.doc_id").eqNullSafe(F.col("id")) & (F.col("key.text_key") == F.col("text_key")))
         own = own.groupBy("cls").agg(F.min("text").alias("text"))
-        sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
+        sizes = pairs.groupBy("hub").agg(F.sum("size_cls").alias("n"))
         dealt = pairs.join(sizes, "hub").select("hub", "cls", F.pmod(F.xxhash64("cls"), 1 + F.floor(F.col("n") / COMPARED)).alias("block"))
         rows = dealt.union(dealt.select("hub", F.col("hub").alias("cls"), "block").distinct()).join(own, "cls")
         return (rows.withColumn("bucket", F.pmod(F.xxhash64("hub", "block"), F.lit(blocks))).groupBy("bucket")

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Text bytes handled at once; arrays of eight bytes for each are made of them.
 CHUNK_BYTES = 2 << 20
+#: Bytes hashed at once, few enough to stay in a processor's cache.
+HASHED_BYTES = 1 << 17
 
 _BYTES = np.arange(256)
 #: Lower-cases A-Z and leaves every other byte as it is.
@@ -61,6 +63,25 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def block_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """As span_hashes of spans in order that don't overlap, with sums over a few of them at a time."""
+    out, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        low = int(starts[at])
+        to = int(np.searchsorted(ends, low + HASHED_BYTES, "right"))
+        if to > at:
+            out[at:to] = span_hashes(prefix_hashes(data[low : ends[to - 1]]), starts[at:to] - low, ends[at:to] - low)
+        else:
+            # One word longer than a block: each block's sum is moved to its place in the word.
+            total, to = int(ends[at]) - low, at + 1
+            for k in range(low, int(ends[at]), HASHED_BYTES):
+                block = data[k : min(k + HASHED_BYTES, int(ends[at]))]
+                total += int(prefix_hashes(block)[-1]) * pow(_BASE, k - low, 1 << 64)
+            out[at] = mix(np.array([total % (1 << 64)], np.uint64))[0]
+        at = to
+    return out
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offset of each text; null is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -120,7 +141,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tupl
     """Hash of every word, A-Z lower-cased, and the index of each text's first word."""
     data = LOWER[data]
     starts, ends, firsts = word_spans(data, offsets, kind)
-    return span_hashes(prefix_hashes(data), starts, ends), firsts
+    return block_hashes(data, starts, ends), firsts
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -9,10 +9,11 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, html_text, language_model, mixture, quality_classifier, quality_rules, repeated_text, secrets, similarity_join
+from courtside.llm import decontamination, html_text, language_model, mixture, quality_classifier, quality_rules, repeated_text, secrets, similarity_join, tokens
 
 SPACED, LETTERS = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, start string"
@@ -289,3 +290,21 @@ def test_hash_of_nothing_is_stable(spark):
     df = spark.createDataFrame([(1, None)], "doc_id long, text string")
     row = decontamination.shared_passages(df, df.withColumnRenamed("doc_id", "item_id")).first()
     assert (row.n_words, row.n_items, row.items_sha256) == (0, 0, hashlib.sha256(b"").hexdigest())
+
+
+def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
+    data = np.frombuffer(b"one two " + b"long" * 50 + b" one" + b"two " + b"long" * 50, np.uint8)
+    whole, _ = tokens.word_hashes(data, np.array([0, len(data)]), tokens.SPACED)
+    monkeypatch.setattr(tokens, "HASHED_BYTES", 7)
+    blocks, _ = tokens.word_hashes(data, np.array([0, len(data)]), tokens.SPACED)
+    assert blocks.tolist() == whole.tolist()
+    assert whole[2] == whole[4] and len(set(whole.tolist())) == 4
+
+
+def test_groups_of_long_texts_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "COMPARED", 300)
+    monkeypatch.setattr(similarity_join, "HELD", 50)
+    text = [f"w{k}" for k in range(200)]
+    rows = [(n, " ".join(text[:n * 3] + [f"x{n}"] + text[n * 3 + 1 :])) for n in range(30)] + [(99, "w1 w2 w3")]
+    groups = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {**dict.fromkeys(range(30), 0), 99: 99}
