@@ -54,21 +54,37 @@ def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 
 
 def _pack(arrays: tuple[np.ndarray, ...]) -> bytes:
-    """Arrays of one length, each in the narrowest type that holds it."""
-    out = [len(arrays[0]).to_bytes(8, "little")]
-    for x in arrays:
-        kind = x.dtype if x.dtype == np.uint64 else np.min_scalar_type(int(x.max(initial=0)))
-        out += [bytes([kind.itemsize]), x.astype(kind).tobytes()]
-    return b"".join(out)
+    """Sorted keys and what goes with them, compressed.
+
+    Of numbers only the steps are kept. Of 64-bit keys the upper halves rise
+    slowly and the lower ones don't, so steps of the former and the latter as
+    they are take least. Bytes of one place lie together.
+    """
+    keys, *rest = arrays
+    halves = keys.dtype == np.uint64
+    keys = keys.astype(np.uint64)
+    columns = [np.diff(keys >> np.uint64(32), prepend=np.uint64(0)), keys & np.uint64(0xFFFFFFFF)] if halves else [np.diff(keys, prepend=np.uint64(0))]
+    out = []
+    for x in (*columns, *rest):
+        width = max(1, (int(x.max(initial=0)).bit_length() + 7) // 8)
+        out += [bytes([width]), x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()]
+    data = b"".join(out)
+    return bytes([halves]) + len(keys).to_bytes(8, "little") + len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, ...]:
-    n, at, out = int.from_bytes(blob[:8], "little"), 8, []
-    while at < len(blob):
-        size = blob[at]
-        out.append(np.frombuffer(blob, f"u{size}", n, at + 1))
-        at += 1 + n * size
-    return tuple(out)
+    halves, n = blob[0], int.from_bytes(blob[1:9], "little")
+    data = pa.decompress(blob[17:], decompressed_size=int.from_bytes(blob[9:17], "little"), codec="zstd", asbytes=True)
+    at, out = 0, []
+    while at < len(data):
+        width = data[at]
+        size = next(x for x in (1, 2, 4, 8) if x >= width)
+        column = np.zeros((n, size), np.uint8)
+        column[:, :width] = np.frombuffer(data, np.uint8, n * width, at + 1).reshape(width, n).T
+        out.append(column.reshape(-1).view(f"<u{size}"))
+        at += 1 + n * width
+    keys = np.cumsum(out[0], dtype=np.uint64)
+    return ((keys << np.uint64(32)) | out[1], *out[2:]) if halves else (keys, *out[1:])
 
 
 _PART = "segment int, kind int, payload binary"
@@ -174,33 +190,42 @@ class _Runs(_Segments):
             out[known[at]] = found
         return out
 
-    def _upto(self, keys: np.ndarray) -> np.ndarray:
-        """For sorted keys: how many runs come before each, their values' sum, and how many of the values are 1 and 2."""
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """How many runs come before each of the sorted keys."""
         cuts = np.append(np.searchsorted(keys, self.lows), len(keys))
-        out = np.zeros((len(keys), 4), np.int64)
+        out = np.zeros(len(keys), np.int64)
         for k, arrays in enumerate(self.arrays):
             part = slice(cuts[k], cuts[k + 1])
-            place = np.searchsorted(arrays[0], keys[part])
-            block = place // STEP
-            out[part, 0], out[part, 1:] = place + self.starts[k], self.before[k] + self.sums[k][block]
-            # What lies between the last stored sum and the place.
-            ends = np.cumsum(place - block * STEP)
-            heads = np.append(0, ends)[:-1]
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(block * STEP - heads, place - block * STEP)
-            few = self.few[k][places]
-            values = few.astype(np.int64)
-            large = np.flatnonzero(few == 255)
-            values[large] = self.many[k][np.searchsorted(self.many_at[k], places[large])]
-            for c, x in enumerate((values, few == 1, few == 2), 1):
-                upto = np.append(0, np.cumsum(x, dtype=np.int64))
-                out[part, c] += upto[ends] - upto[heads]
+            out[part] = np.searchsorted(arrays[0], keys[part]) + self.starts[k]
         return out
 
+    def _within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Sum of the values from each start to its end, and how many of them are 1 and 2, read one by one."""
+        upto = np.append(0, np.cumsum(ends - starts))
+        values = self.values(np.arange(upto[-1]) + np.repeat(starts - upto[:-1], ends - starts))
+        sums = np.stack([np.append(0, np.cumsum(x, dtype=np.int64)) for x in (values, values == 1, values == 2)], 1)
+        return sums[upto[1:]] - sums[upto[:-1]]
+
+    def _upto(self, places: np.ndarray) -> np.ndarray:
+        """The same from the first run to each place, by the stored sums and what lies behind the last of them."""
+        segment = np.clip(np.searchsorted(self.starts, places, "right") - 1, 0, len(self.arrays) - 1)
+        inside = places - self.starts[segment]
+        out = np.zeros((len(places), 3), np.int64)
+        for k in np.unique(segment):
+            at = np.flatnonzero(segment == k)
+            out[at] = self.before[k] + self.sums[k][inside[at] // STEP]
+        return out + self._within(places - inside % STEP, places)
+
     def continued(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted numbers of shorter runs: the sum of values of the runs that continue each, and how many have 1, 2 and more."""
         low = numbers.astype(np.uint64) << np.uint64(32)
-        found = self._upto(low | np.uint64(0xFFFFFFFF)) - self._upto(low)
-        return found[:, 1], np.stack([found[:, 2], found[:, 3], found[:, 0] - found[:, 2] - found[:, 3]], 1)
+        starts, ends = self._places(low), self._places(low | np.uint64(0xFFFFFFFF))
+        # Most runs are continued in few ways, which are quicker to add up than to look up.
+        few = ends - starts <= STEP
+        found = np.zeros((len(numbers), 3), np.int64)
+        found[few] = self._within(starts[few], ends[few])
+        found[~few] = self._upto(ends[~few]) - self._upto(starts[~few])
+        return found[:, 0], np.stack([found[:, 1], found[:, 2], ends - starts - found[:, 1] - found[:, 2]], 1)
 
 
 def _save_values(folder: str, length: int, segment: int, values: np.ndarray) -> list[int]:
@@ -212,7 +237,7 @@ def _save_values(folder: str, length: int, segment: int, values: np.ndarray) ->
     heads = np.arange(0, len(values), STEP)
     steps = np.stack([np.add.reduceat(x, heads, dtype=np.int64) for x in (values, values == 1, values == 2)], 1)
     sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(steps, 0)])
-    _save(folder, f"sums{length}-{segment}", sums)
+    _save(folder, f"sums{length}-{segment}", sums.astype(np.min_scalar_type(int(sums.max()))))
     return [*_seen(values), int((values >= 3).sum())]
 
 
