@@ -169,7 +169,7 @@ class _Runs(_Segments):
     def _each(self, ranks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each segment that holds some of the ranks: which of them, and their places in it."""
         segment = np.searchsorted(self.starts, ranks, "right") - 1
-        for k in np.unique(segment):
+        for k in np.flatnonzero(np.bincount(segment)):
             at = np.flatnonzero(segment == k)
             yield k, at, ranks[at] - self.starts[k]
 
@@ -211,7 +211,7 @@ class _Runs(_Segments):
         segment = np.clip(np.searchsorted(self.starts, places, "right") - 1, 0, len(self.arrays) - 1)
         inside = places - self.starts[segment]
         out = np.zeros((len(places), 3), np.int64)
-        for k in np.unique(segment):
+        for k in np.flatnonzero(np.bincount(segment)):
             at = np.flatnonzero(segment == k)
             out[at] = self.before[k] + self.sums[k][inside[at] // STEP]
         return out + self._within(places - inside % STEP, places)
