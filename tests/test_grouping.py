@@ -9,6 +9,7 @@ from .test_profiles import _players
 
 PICKS = {
     "player_profiles": profiles.player_profiles,
+    "roster_by_points": rosters.roster_by_points,
 }
 
 
