@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtside.operators import profiles, rosters
+from courtside.operators import leaders, profiles, rosters
 
 from .builders import player
 from .test_profiles import _players
@@ -10,6 +10,7 @@ from .test_profiles import _players
 PICKS = {
     "player_profiles": profiles.player_profiles,
     "roster_by_points": rosters.roster_by_points,
+    "league_stat_percentiles": leaders.league_stat_percentiles,
 }
 
 
