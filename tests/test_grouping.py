@@ -11,6 +11,7 @@ PICKS = {
     "player_profiles": profiles.player_profiles,
     "roster_by_points": rosters.roster_by_points,
     "league_stat_percentiles": leaders.league_stat_percentiles,
+    "league_leaders": leaders.league_leaders,
 }
 
 
