@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtside.operators import leaders, profiles, rosters
+from courtside.operators import leaders, profiles, reports, rosters
 
 from .builders import player
 from .test_profiles import _players
@@ -12,6 +12,7 @@ PICKS = {
     "roster_by_points": rosters.roster_by_points,
     "league_stat_percentiles": leaders.league_stat_percentiles,
     "league_leaders": leaders.league_leaders,
+    "roster_report": reports.roster_report,
 }
 
 
