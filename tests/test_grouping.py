@@ -13,6 +13,7 @@ PICKS = {
     "league_stat_percentiles": leaders.league_stat_percentiles,
     "league_leaders": leaders.league_leaders,
     "roster_report": reports.roster_report,
+    "format_number": reports.formatted_numbers,
 }
 
 
