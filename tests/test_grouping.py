@@ -14,6 +14,7 @@ PICKS = {
     "league_leaders": leaders.league_leaders,
     "roster_report": reports.roster_report,
     "format_number": reports.formatted_numbers,
+    "format_percent": reports.formatted_percents,
 }
 
 
