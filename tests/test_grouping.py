@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtside.operators import leaders, profiles, reports, rosters
+from courtside.operators import leaders, profiles, reports, rosters, versions
 
 from .builders import player
 from .test_profiles import _players
@@ -15,6 +15,7 @@ PICKS = {
     "roster_report": reports.roster_report,
     "format_number": reports.formatted_numbers,
     "format_percent": reports.formatted_percents,
+    "latest_store_rows": versions.latest_store_rows,
 }
 
 
