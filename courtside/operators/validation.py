@@ -10,8 +10,8 @@ from courtside.schema import ADVANCED, BASE, CONTEXT, TAGS
 
 
 def _key_duplicates(df: DataFrame, id_col: str, table: str) -> DataFrame:
-    # Distinct rows first (copies collapse map-side), then per key.
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    # Rows are dealt out by key once; that serves both the distinct rows and the keys.
+    versions = df.repartition(*TAGS, id_col).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*TAGS, id_col).agg(
         F.sum("_copies").alias("copies"),
         F.count("*").alias("versions"),

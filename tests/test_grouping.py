@@ -2,10 +2,10 @@
 
 import pytest
 
-from courtside.operators import leaders, profiles, reports, rosters, versions
+from courtside.operators import leaders, profiles, reports, rosters, validation, versions
 
-from .builders import player
-from .test_profiles import _players
+from .builders import player, team
+from .test_profiles import _players, _teams
 
 PICKS = {
     "player_profiles": profiles.player_profiles,
@@ -29,3 +29,8 @@ def test_rows_are_not_sorted_before_the_shuffle(spark, monkeypatch, name):
     plan = _plan(PICKS[name](_players(spark, [player(PLAYER_ID=1, PTS=1.0)])))
     scan = plan[plan.rindex("Exchange"):]
     assert "Aggregate" in plan and "Aggregate" not in scan and "Sort" not in scan
+
+
+def test_repeated_keys_are_found_with_one_shuffle_of_each_table(spark):
+    plan = _plan(validation.store_key_duplicates(_players(spark, [player(PLAYER_ID=1)]), _teams(spark, [team(TEAM_ID=1)])))
+    assert plan.count("Exchange") == 2
