@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.schema import TAGS
-from courtside.sinks.store import ENTITY_STORE_SCHEMA, StoreTables, overwrite_partitions, read_store_table, remove_seasons
+from courtside.sinks.store import ENTITY_STORE_SCHEMA, StoreTables, overwrite_partitions, partition_columns, read_store_table, remove_seasons
 
 KEEP = 3
 _LOG = "entity string, SEASON string, batch string, rows long, state string, at timestamp"
@@ -77,7 +77,8 @@ def archive_seasons(spark: SparkSession, store: StoreTables, archive: Archive, k
         batch = uuid.uuid4().hex
         rows = read_store_table(spark, store, entity).where(F.col("SEASON").isin(*old))
         path = os.path.join(archive.location, entity, f"batch={batch}")
-        rows.repartitionByRange(*TAGS).write.parquet(path)
+        # The store's files hold a season each, and so do most of the copies.
+        rows.write.parquet(path)
         copied = _counts(archive._batches(spark, entity).where(F.col("batch") == batch))
         if copied != old:
             raise RuntimeError(f"{entity}: the copy differs from the store in its number of rows; nothing was removed")
@@ -111,7 +112,8 @@ def restore_season(spark: SparkSession, store: StoreTables, archive: Archive, se
         lots = [(season, e["batch"], e["rows"]) for e in entries]
         archive._note(spark, entity, lots, "restoring")
         rows = archive._batches(spark, entity).where(F.col("batch").isin([b for _, b, _ in lots]) & (F.col("SEASON") == season)).drop("batch")
-        overwrite_partitions(spark, store.table(entity), rows.repartitionByRange(*TAGS), rows.select(*TAGS))
+        table = store.table(entity)
+        overwrite_partitions(spark, table, rows.repartitionByRange(*TAGS), rows.select(*TAGS), partition_columns(spark, table))
         archive._note(spark, entity, lots, "restored")
 
 

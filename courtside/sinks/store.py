@@ -6,6 +6,11 @@ the partitions a run loaded (dynamic partition overwrite) and empties the
 partitions of successful pulls that returned no rows (a static overwrite
 from an empty frame); every other partition is untouched. Reading goes
 through the catalog, so LEAGUE_ID keeps its leading zeros.
+
+A store of very many leagues would need a folder for each of very many small
+pulls. Such a store takes `SHARED_FOLDERS`: the pulls of all leagues that agree
+in the other tags share a partition, and replacing some of them writes that
+partition anew, with the rows of its other pulls as they were.
 """
 
 from __future__ import annotations
@@ -22,16 +27,21 @@ from pyspark.sql import types as T
 from courtside.schema import PLAYER_STORE_SCHEMA, TAGS, TEAM_STORE_SCHEMA
 
 ENTITY_STORE_SCHEMA = {"players": PLAYER_STORE_SCHEMA, "teams": TEAM_STORE_SCHEMA}
-ENTITY_ID = {"players": "PLAYER_ID", "teams": "TEAM_ID"}
+
+
+#: Folders whose number doesn't grow with the leagues.
+SHARED_FOLDERS = tuple(t for t in TAGS if t != "LEAGUE_ID")
 
 
 @dataclass(frozen=True)
 class StoreTables:
-    """Where the store lives: a table name per entity and a root folder."""
+    """Where the store lives: a table name per entity, a root folder, and the
+    tags that tables created here are partitioned by (SEASON among them)."""
 
     player_table: str
     team_table: str
     location: str
+    folders: tuple[str, ...] = tuple(TAGS)
 
     def table(self, entity: str) -> str:
         return self.player_table if entity == "players" else self.team_table
@@ -64,11 +74,10 @@ def stack_measures(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _clustered(df: DataFrame, entity: str) -> DataFrame:
-    # Range-partition on the tags and the id: a large pull is split over
-    # several tasks, small pulls share one, and each file is sorted by id so
-    # Parquet min/max statistics can skip row groups on id lookups.
-    return df.repartitionByRange(*TAGS, ENTITY_ID[entity])
+def _clustered(df: DataFrame, folders: Sequence[str]) -> DataFrame:
+    # A small partition is written by one task and so is one file; a large one
+    # is split over several. Ranges would do so too, but read the rows twice.
+    return df.hint("rebalance", *folders)
 
 
 def read_store_table(spark: SparkSession, store: StoreTables, entity: str) -> DataFrame:
@@ -84,7 +93,7 @@ def create_table(spark: SparkSession, store: StoreTables, entity: str, batch: Da
     if spark.catalog.tableExists(name):
         return False
     rows = align(batch, ENTITY_STORE_SCHEMA[entity])
-    (_clustered(rows, entity).write.format("parquet").partitionBy(*TAGS)
+    (_clustered(rows, store.folders).write.format("parquet").partitionBy(*store.folders)
      .option("path", store.path(entity)).saveAsTable(name))
     return True
 
@@ -122,7 +131,9 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, repla
         rows.select(*table_cols).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     emptied = (replaced.select(*partition_cols).distinct()
-               .join(rows.select(*partition_cols).distinct(), partition_cols, "left_anti").collect())
+               .join(rows.select(*partition_cols).distinct(), partition_cols, "left_anti"))
+    # What has no rows in the table needs no emptying.
+    emptied = emptied.join(spark.table(table).select(*partition_cols).distinct(), partition_cols, "left_semi").collect()
     if not emptied:
         return
     data_cols = [c for c in table_cols if c not in partition_cols]
@@ -138,18 +149,34 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, repla
 
 def replace_partitions(spark: SparkSession, store: StoreTables, entity: str, batch: DataFrame,
                        replaced: DataFrame) -> None:
-    """Overwrite the pull partitions listed in `replaced` (five tag columns)
-    with the rows of `batch`; all other partitions keep their files."""
-    rows = _clustered(align(batch, ENTITY_STORE_SCHEMA[entity]), entity)
-    overwrite_partitions(spark, store.table(entity), rows, replaced)
+    """Replace the pulls listed in `replaced` (five tag columns) with the rows
+    of `batch`; partitions without any of them keep their files."""
+    rows, table = align(batch, ENTITY_STORE_SCHEMA[entity]), store.table(entity)
+    folders = partition_columns(spark, table)
+    if set(folders) != set(TAGS):
+        rows = rows.unionByName(_neighbours(spark, store, entity, replaced, folders))
+    overwrite_partitions(spark, table, _clustered(rows, folders), replaced, folders)
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _neighbours(spark: SparkSession, store: StoreTables, entity: str, replaced: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Stored rows that share a partition with a replaced pull but belong to another."""
+    # Few partitions exist, so they are named in the filter and only they are read.
+    shared = [" AND ".join(f"{c} = {_sql_literal(part[c])}" for c in folders) for part in replaced.select(*folders).distinct().collect()]
+    stored = read_store_table(spark, store, entity).where(" OR ".join(f"({s})" for s in shared) or "false")
+    return stored.join(replaced.select(*TAGS).distinct(), TAGS, "left_anti").select(*stored.columns)
 
 
 def remove_seasons(spark: SparkSession, store: StoreTables, entity: str, seasons: Sequence[str]) -> None:
     """Empty every partition of the named seasons, one statement for each season."""
     table = store.table(entity)
-    data = spark.table(table).drop(*TAGS)
+    folders = partition_columns(spark, table)
+    data = spark.table(table).drop(*folders)
     spark.createDataFrame([], data.schema).createOrReplaceTempView("_no_rows")
-    others = [t for t in TAGS if t != "SEASON"]
+    others = [t for t in folders if t != "SEASON"]
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
         for season in seasons:
             # An overwrite with nothing, by the season alone, takes in all partitions below it.

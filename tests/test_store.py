@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import loads
 from courtside.schema import PLAYER_STORE_SCHEMA, TAGS
-from courtside.sinks.store import StoreTables, create_table, read_store_table, replace_partitions
+from courtside.sinks.store import SHARED_FOLDERS, StoreTables, create_table, read_store_table, replace_partitions
 
 from .builders import ALPHA, T0, player
 
@@ -106,3 +106,25 @@ def test_export_writes_json_lines(spark, data_root, scratch):
     assert all("NaN" not in r[0] for r in lines)
     assert {json.dumps(json.loads(r["json"]), sort_keys=True) for r in answers.collect()} == {
         json.dumps(r, sort_keys=True) for r in records}
+
+
+def test_leagues_can_share_folders(spark, scratch):
+    tag = uuid.uuid4().hex[:8]
+    store = StoreTables(f"p_{tag}", f"t_{tag}", os.path.join(scratch, "store"), SHARED_FOLDERS)
+    leagues = [f"{k:02d}" for k in range(20)]
+    rows = [player(league=league, PLAYER_ID=k, TEAM_ID=ALPHA, PTS=10.0) for league in leagues for k in (1, 1, 2)]
+    create_table(spark, store, "players", spark.createDataFrame([*rows, player(season="2023-24", PLAYER_ID=9)], PLAYER_STORE_SCHEMA))
+    assert spark.sql(f"SHOW PARTITIONS {store.player_table}").count() == 2
+    kept = lambda: sorted(map(repr, read_store_table(spark, store, "players").where("LEAGUE_ID NOT IN ('00', '01') OR SEASON = '2023-24'").collect()))
+    before = kept()
+    # League 00 loaded with one row and league 01 with none.
+    batch = _batch(spark, [player(PLAYER_ID=3, TEAM_ID=ALPHA, PTS=14.0)])
+    replaced = spark.createDataFrame([("2024-25", "Regular Season", "Base", "PerGame", league) for league in ("00", "01")], ", ".join(f"{t} string" for t in TAGS))
+    for _ in range(2):
+        replace_partitions(spark, store, "players", batch, replaced)
+        new = read_store_table(spark, store, "players").where("LEAGUE_ID IN ('00', '01') AND SEASON = '2024-25'").collect()
+        assert [(r["LEAGUE_ID"], r["PLAYER_ID"], r["PTS"]) for r in new] == [("00", 3, 14.0)]
+        assert kept() == before and len(before) == 55
+    # All that a partition holds may be replaced with nothing.
+    replace_partitions(spark, store, "players", batch.limit(0), replaced.limit(1).withColumn("SEASON", F.lit("2023-24")))
+    assert {r["SEASON"] for r in read_store_table(spark, store, "players").collect()} == {"2024-25"}
