@@ -33,13 +33,15 @@ LANDED_AT_ONCE = 500
 Service = Callable[[DataFrame], DataFrame]
 
 
-def fetch_missing(spark: SparkSession, requests: DataFrame, landing: Landing, service: Service, at_once: int = LANDED_AT_ONCE) -> DataFrame:
-    """Fetch and land all pulls that lack a loadable response of their run.
+def fetch_missing(spark: SparkSession, requests: DataFrame, landing: Landing, service: Service, at_once: int | None = LANDED_AT_ONCE) -> DataFrame:
+    """Fetch and land all pulls that lack a loadable response of their run,
+    `at_once` at a time or, if that is None, together.
 
     Returns the pulls asked for, with the number of new attempts at each.
     """
     missing = settled(missing_pulls(requests, landing.checks(spark)), "missing-pulls")
-    groups = -(-missing.count() // at_once)
+    count = missing.count()
+    groups = -(-count // (at_once or max(count, 1)))
     for group in range(groups):
         landing.append(service(missing.where(F.pmod(F.xxhash64("run_id", "pull_no"), F.lit(groups)) == group)))
     tries = landing.checks(spark).groupBy(*PULL_KEY).agg(F.collect_set("attempt").alias("seen"))
@@ -64,7 +66,7 @@ def pull_results(requests: DataFrame, checks: DataFrame, asked: DataFrame) -> Da
 
 
 def run_requests(spark: SparkSession, requests: DataFrame, landing: Landing, store: StoreTables, snapshot_dir: str, service: Service,
-                 at_once: int = LANDED_AT_ONCE) -> DataFrame:
+                 at_once: int | None = LANDED_AT_ONCE) -> DataFrame:
     """Fetch what is missing, then load the pulls of every run.
 
     A run without a single successful pull of either entity writes nothing.
@@ -83,7 +85,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, landing: Landing, sto
     for entity, schema in ENTITY_STORE_SCHEMA.items():
         mine = pulls.where((F.col("entity") == entity) & F.col("complete") & F.col("response_id").isNotNull())
         bodies = landed.join(mine.select("response_id"), "response_id", "left_semi").select(*landed.columns)
-        rows = parse_rows(parse_bodies(bodies), entity)
+        # Gathered by run while they are still bodies: else every task would write a file for every run.
+        rows = parse_rows(parse_bodies(bodies.repartition("run_id")), entity)
         path = os.path.join(snapshot_dir, entity)
         # Only the folders of these runs are replaced.
         align(rows, schema, extra=["run_id"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
