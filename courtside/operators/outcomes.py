@@ -60,14 +60,20 @@ def game_training_set(games: DataFrame) -> DataFrame:
     Without such games, counts are 0 and the rest is null.
     """
     decided = decided_games(games)
-    sides = team_histories(decided)
-    of = lambda home, name: sides.where("home" if home else "not home").select("GAME_ID", *(F.col(c).alias(f"{name}_{c}") for c in FEATURES))
+    return _with_histories(decided, team_histories(decided))
+
+
+def _with_histories(decided: DataFrame, histories: DataFrame) -> DataFrame:
+    """The training set from decided games and their team_histories."""
+    # A game has one row for each side, so a maximum picks its value; two joins would work out all histories twice.
+    of = lambda home, name: [F.max(F.when(F.col("home") == home, F.col(c))).alias(f"{name}_{c}") for c in FEATURES]
+    sides = histories.groupBy("GAME_ID").agg(*of(True, "home"), *of(False, "away"))
     low_won = (F.col("HOME_PTS") > F.col("AWAY_PTS")) == (F.col("HOME_TEAM_ID") < F.col("AWAY_TEAM_ID"))
     pairs = decided.withColumns({"low": F.least("HOME_TEAM_ID", "AWAY_TEAM_ID"), "high": F.greatest("HOME_TEAM_ID", "AWAY_TEAM_ID"), "low_won": low_won.cast("long")})
     met = _earlier("low", "high")
     pairs = pairs.withColumns({"meetings": F.count("*").over(met), "low_wins": F.coalesce(F.sum("low_won").over(met), F.lit(0))})
     won = F.when(F.col("HOME_TEAM_ID") == F.col("low"), F.col("low_wins")).otherwise(F.col("meetings") - F.col("low_wins"))
-    return pairs.join(of(True, "home"), "GAME_ID").join(of(False, "away"), "GAME_ID").select(
+    return pairs.join(sides, "GAME_ID").select(
         "GAME_ID", "SEASON", "LEAGUE_ID", "GAME_DATE", "HOME_TEAM_ID", "AWAY_TEAM_ID", *(f"home_{c}" for c in FEATURES), *(f"away_{c}" for c in FEATURES),
         "meetings", won.alias("meetings_won"), (F.col("HOME_PTS") > F.col("AWAY_PTS")).alias("home_won"))
 
@@ -90,7 +96,9 @@ def win_probability(requests: DataFrame, games: DataFrame) -> DataFrame:
     Repeated requests count once; requests without two ids are left out. All
     games of one season only, or none, give an even chance and null accuracy.
     """
-    known = settled(game_training_set(games).select("SEASON", "home_won", F.array(*_lead("home", "away")).alias("lead")), "known-games")
+    decided = decided_games(games)
+    histories = settled(team_histories(decided).select("GAME_ID", "SEASON", "TEAM_ID", "home", "won", "gap", "opponent_share", *FEATURES), "histories")
+    known = settled(_with_histories(decided, histories).select("SEASON", "home_won", F.array(*_lead("home", "away")).alias("lead")), "known-games")
     latest = known.agg(F.max("SEASON")).first()[0]
     past = known.where(F.col("SEASON") < latest).select(F.col("home_won").cast("double").alias("label"), array_to_vector("lead").alias("features"))
     weights, edge, accuracy, home_accuracy = [0.0] * len(STRENGTH), 0.0, None, None
@@ -102,7 +110,6 @@ def win_probability(requests: DataFrame, games: DataFrame) -> DataFrame:
         right = (logit(F.col("lead"), edge) > 0) == F.col("home_won")
         accuracy, home_accuracy = known.where(F.col("SEASON") == latest).agg(F.avg(right.cast("int")), F.avg(F.col("home_won").cast("int"))).first()
 
-    histories = team_histories(decided_games(games))
     profiles = histories.groupBy("SEASON", "TEAM_ID").agg(F.avg("won").alias("win_share"), F.avg("gap").alias("margin"), F.avg("opponent_share").alias("schedule"))
     of = lambda n: profiles.select(F.col("SEASON").alias("season"), F.col("TEAM_ID").alias(f"team{n}_id"), *(F.col(c).alias(f"team{n}_{c}") for c in STRENGTH))
     season = F.coalesce(F.nullif(F.trim("season"), F.lit("")), F.lit(latest))
