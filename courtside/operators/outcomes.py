@@ -26,24 +26,26 @@ def _earlier(*keys: str):
 
 
 def team_histories(decided: DataFrame) -> DataFrame:
-    """Two rows for each game, one for each side, with the team's record in its league and season before that day."""
+    """Two rows for each game, one for each side, with the team's record in its league and season before that day.
+
+    All figures come from windows by team and by game, so no step works out the histories a second time."""
     side = lambda own, other: F.struct(F.col(f"{own}_TEAM_ID").alias("TEAM_ID"), F.lit(own == "HOME").alias("home"), (F.col(f"{own}_PTS") - F.col(f"{other}_PTS")).alias("gap"))
     rows = decided.select("GAME_ID", "LEAGUE_ID", "SEASON", "GAME_DATE", F.explode(F.array(side("HOME", "AWAY"), side("AWAY", "HOME"))).alias("s")).select("GAME_ID", "LEAGUE_ID", "SEASON", "GAME_DATE", "s.*")
     rows = rows.withColumn("won", (F.col("gap") > 0).cast("long"))
     before, in_order = _earlier(*TEAM), Window.partitionBy(*TEAM).orderBy("GAME_DATE", "GAME_ID")
     at_home, away = F.when(F.col("home"), F.col("won")), F.when(~F.col("home"), F.col("won"))
     rows = rows.select(
-        "*", F.count("*").over(before).alias("games"), F.sum("won").over(before).alias("wins"), F.avg("won").over(before).alias("win_share"), F.avg("gap").over(before).alias("margin"),
+        "*", F.count("*").over(before).alias("games"), F.avg("won").over(before).alias("win_share"), F.avg("gap").over(before).alias("margin"),
         F.when(F.col("home"), F.avg(at_home).over(before)).otherwise(F.avg(away).over(before)).alias("venue_win_share"),
         F.datediff("GAME_DATE", F.max("GAME_DATE").over(before)).alias("rest_days"),
-        F.row_number().over(in_order).alias("place"), F.sum("won").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("wins_so_far"))
-    # The last ten are the wins so far less those up to the eleventh game back.
-    older = rows.select(*TEAM, F.col("place").alias("eleventh"), F.col("wins_so_far").alias("older_wins"))
-    rows = rows.withColumn("eleventh", F.col("games") - 10).join(older, [*TEAM, "eleventh"], "left")
-    last = (F.col("wins") - F.coalesce("older_wins", F.lit(0))) / F.when(F.col("games") > 0, F.least("games", F.lit(10)))
-    rows = rows.withColumn("last10_win_share", last)
-    opponents = rows.select("GAME_ID", (~F.col("home")).alias("home"), F.col("win_share").alias("opponent_share"))
-    rows = rows.join(opponents, ["GAME_ID", "home"])
+        F.row_number().over(in_order).alias("place"), F.sum("won").over(in_order.rowsBetween(-10, -1)).alias("last_wins"))
+    # Only before the first game of a day are the ten games back all of earlier days; the day's other games take its figure.
+    first_of_day = F.when(F.col("place") == F.col("games") + 1, F.col("last_wins"))
+    last_wins = F.max(first_of_day).over(Window.partitionBy(*TEAM, "GAME_DATE"))
+    rows = rows.withColumn("last10_win_share", last_wins / F.when(F.col("games") > 0, F.least("games", F.lit(10)))).drop("place", "last_wins")
+    game = Window.partitionBy("GAME_ID")
+    share_of = lambda home: F.max(F.when(F.col("home") == home, F.col("win_share"))).over(game)
+    rows = rows.withColumn("opponent_share", F.when(F.col("home"), share_of(False)).otherwise(share_of(True)))
     return rows.withColumn("schedule", F.avg("opponent_share").over(before))
 
 

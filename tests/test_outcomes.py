@@ -67,5 +67,5 @@ def test_chances_add_up_and_beat_the_home_team(spark, rows):
 def test_histories_are_worked_out_once_for_both_sides(spark):
     games = spark.createDataFrame([(1, "2024-25", "00", date(2024, 11, 1), 1, 2, 100, 90)], GAMES)
     plan = game_training_set(games)._jdf.queryExecution().sparkPlan().toString()
-    # One for the games, and four for a row, its opponent and the game that leaves the last ten of each.
-    assert 0 < plan.count("Scan") <= 5
+    # One for the games and one for the histories of both sides.
+    assert 0 < plan.count("Scan") <= 2
