@@ -12,6 +12,7 @@ at once, which is what keeps the request rate polite.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import time
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.pulls import response_checks
@@ -58,9 +59,23 @@ class FetchError(Exception):
 Fetcher = Callable[[str, dict], tuple]
 
 
+# Up to this run id, run, pull number and attempt fit into one long side by side.
+LAST_PLAIN_RUN = 90_000_000_000
+
+
 def response_id(run_id: int, pull_no: int, attempt: int) -> int:
-    """Stable id of one attempt of one pull."""
-    return (int(run_id) * 100_000 + int(pull_no)) * 1_000 + int(attempt)
+    """Stable id of one attempt of one pull; a negative digest for larger run ids."""
+    if abs(int(run_id)) <= LAST_PLAIN_RUN:
+        return (int(run_id) * 100_000 + int(pull_no)) * 1_000 + int(attempt)
+    return -1 - int(hashlib.sha256(f"{int(run_id)}-{int(pull_no)}-{int(attempt)}".encode()).hexdigest()[:15], 16)
+
+
+def _response_ids() -> Column:
+    """`response_id` of the columns run_id, pull_no and attempt."""
+    plain = (F.col("run_id") * 100_000 + F.col("pull_no")) * 1_000 + F.col("attempt")
+    text = F.concat_ws("-", *(F.col(c).cast("string") for c in ("run_id", "pull_no", "attempt")))
+    digest = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
+    return F.when(F.col("run_id").between(-LAST_PLAIN_RUN, LAST_PLAIN_RUN), plain).otherwise(-1 - digest)
 
 
 def backoff_wait(policy: FetchPolicy, failures: int) -> float:
@@ -131,7 +146,7 @@ def replay_pulls(plan: DataFrame, given: DataFrame, policy: FetchPolicy = FetchP
     tries = answers.withColumn("attempt", F.explode(F.sequence(seen + 1, seen + F.when(F.col("source").isNull(), policy.attempts).otherwise(1))))
     ok = F.col("source").isNotNull()
     return tries.select(
-        ((F.col("run_id") * 100_000 + F.col("pull_no")) * 1_000 + F.col("attempt")).alias("response_id"), "run_id", "entity", *TAGS, F.col("attempt").cast("int").alias("attempt"),
+        _response_ids().alias("response_id"), "run_id", "entity", *TAGS, F.col("attempt").cast("int").alias("attempt"),
         F.when(ok, "ok").otherwise("error").alias("status"), F.col("answered").alias("http_status"), F.current_timestamp().alias("fetched_at"),
         F.current_timestamp().alias("landed_at"), "body", F.when(~ok, "no response is known for this pull").alias("error"))
 
