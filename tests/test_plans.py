@@ -3,7 +3,13 @@ row-at-a-time Python, and profiles take a single exchange."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from courtside import jobs
+from courtside.operators.rosters import roster_lookup
+
+from .builders import ALPHA, player
+from .test_profiles import _players
 
 
 def _plan(df) -> str:
@@ -32,3 +38,19 @@ def test_player_profiles_shuffle_once(spark, data_root):
     assert "Join" not in plan
     executed = _plan(df)
     assert executed.count("Exchange hashpartitioning") <= 1
+
+
+def test_tasks_share_the_answers_of_a_large_roster(spark):
+    players = _players(spark, [player(PLAYER_ID=k, TEAM_ID=ALPHA, PTS=float(k)) for k in range(2000)])
+    requests = spark.createDataFrame([(k, ALPHA, "2024-25") for k in range(3)], "request_id long, team_id long, season string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = roster_lookup(requests, players).select("request_id", "position", "PLAYER_ID", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted(r[:3] for r in rows) == [(k, n + 1, 1999 - n) for k in range(3) for n in range(2000)]
+    assert len({r["task"] for r in rows}) > 1
